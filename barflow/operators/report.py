@@ -66,8 +66,9 @@ def report_schema(tgt: TargetColumns = DEFAULT_TARGET) -> T.StructType:
     )
 
 
-def project_columns(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> DataFrame:
-    """Keep the nine configured source columns, in configured order.
+def project_columns(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the nine configured source columns, in configured order (then ``keep``).
 
     A configured column the input lacks is an error, never a null column.
     """
@@ -75,7 +76,7 @@ def project_columns(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> Dat
     absent = [c for c in src.ordered if c not in have]
     if absent:
         raise ValueError(f"source columns missing from the input: {absent}")
-    return bars.select(*[F.col(c) for c in src.ordered])
+    return bars.select(*[F.col(c) for c in src.ordered], *[F.col(c) for c in keep])
 
 
 def completeness(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> Column:
@@ -87,12 +88,13 @@ def completeness(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> Column
     return cond
 
 
-def drop_incomplete_rows(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> DataFrame:
-    """Project to the nine source columns and keep complete bars only.
+def drop_incomplete_rows(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project to the nine source columns (then ``keep``) and keep complete bars only.
 
     Repeated rows stay repeated; zero and inverted prices are kept.
     """
-    projected = project_columns(bars, src)
+    projected = project_columns(bars, src, keep)
     return projected.where(completeness(projected, src))
 
 
@@ -142,8 +144,8 @@ def _ohlcv_aggregates(src: SourceColumns, order: Column) -> list[Column]:
     ]
 
 
-def _day_aggregate(complete: DataFrame, src: SourceColumns) -> DataFrame:
-    return complete.groupBy(src.isin, src.date).agg(*_ohlcv_aggregates(src, _day_order(src)))
+def _day_aggregate(complete: DataFrame, src: SourceColumns, scope: tuple[str, ...] = ()) -> DataFrame:
+    return complete.groupBy(*scope, src.isin, src.date).agg(*_ohlcv_aggregates(src, _day_order(src)))
 
 
 def daily_ohlcv(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE,
@@ -164,10 +166,11 @@ def daily_ohlcv(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE,
     )
 
 
-def _with_previous(days: DataFrame, key: str, order: str, value: str) -> DataFrame:
+def _with_previous(days: DataFrame, key: str, order: str, value: str,
+                   scope: tuple[str, ...] = ()) -> DataFrame:
     # The previous row of the same instrument, however far back; the window only
     # sees aggregated periods, so its partitions stay small even for a hot key.
-    w = Window.partitionBy(key).orderBy(order)
+    w = Window.partitionBy(*scope, key).orderBy(order)
     return days.withColumn(_PREV, F.lag(value).over(w))
 
 
@@ -192,26 +195,29 @@ def percent_change_report(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE)
     )
 
 
-def _uncut_report(bars: DataFrame, src: SourceColumns, change_basis: str) -> DataFrame:
+def _uncut_report(bars: DataFrame, src: SourceColumns, change_basis: str,
+                  scope: tuple[str, ...] = ()) -> DataFrame:
     if change_basis not in ("open", "close"):
         raise ValueError(f"change_basis must be 'open' or 'close', not {change_basis!r}")
-    days = _day_aggregate(drop_incomplete_rows(bars, src), src)
+    days = _day_aggregate(drop_incomplete_rows(bars, src, scope), src, scope)
     basis = _OPEN if change_basis == "open" else _CLOSE
-    days = _with_previous(days, src.isin, src.date, basis)
+    days = _with_previous(days, src.isin, src.date, basis, scope)
     return days.withColumn(_CHANGE, percent_change(F.col(_OPEN), F.col(_PREV)))
 
 
-def _rounded(days: DataFrame) -> DataFrame:
+def _rounded(days: DataFrame, src: SourceColumns, scope: tuple[str, ...] = ()) -> DataFrame:
     return days.select(
-        F.col(days.columns[0]), F.col(days.columns[1]),
+        *scope, src.isin, src.date,
         round2(_OPEN).alias(_OPEN), round2(_CLOSE).alias(_CLOSE),
         round2(_LOW).alias(_LOW), round2(_HIGH).alias(_HIGH),
         F.col(_VOLUME), round2(_CHANGE).alias(_CHANGE),
     )
 
 
-def _shape(days: DataFrame, src: SourceColumns, tgt: TargetColumns) -> DataFrame:
+def _shape(days: DataFrame, src: SourceColumns, tgt: TargetColumns,
+           scope: tuple[str, ...] = ()) -> DataFrame:
     return days.select(
+        *scope,
         F.col(src.isin).alias(tgt.isin),
         F.col(src.date).alias(tgt.date),
         F.col(_OPEN).alias(tgt.opening_price),
@@ -226,25 +232,29 @@ def _shape(days: DataFrame, src: SourceColumns, tgt: TargetColumns) -> DataFrame
 def round_measures(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE,
                    tgt: TargetColumns = DEFAULT_TARGET) -> DataFrame:
     """The uncut daily report with every price and the change rounded."""
-    return _shape(_rounded(_uncut_report(bars, src, "open")), src, tgt)
+    return _shape(_rounded(_uncut_report(bars, src, "open"), src), src, tgt)
 
 
 def daily_report(bars: DataFrame, cutoff: str | None = None,
                  src: SourceColumns = DEFAULT_SOURCE, tgt: TargetColumns = DEFAULT_TARGET,
-                 change_basis: str = "open") -> DataFrame:
+                 change_basis: str = "open", scope: tuple[str, ...] = ()) -> DataFrame:
     """The daily report of raw bars, cut to dates on or after ``cutoff`` (text order).
 
     The cutoff filter sits above the window, so days before the cutoff still
     provide the previous price of the first kept day.  ``change_basis="close"``
     measures the change against the previous day's close instead of its open.
+
+    ``scope`` names input columns that split the bars into independent reports
+    (for example several runs' windows computed in one job); they lead the
+    output, and no change looks across scopes.
     """
     empty = empty_input_report(bars, tgt)
     if empty is not None:
         return empty
-    report = _rounded(_uncut_report(bars, src, change_basis))
+    report = _rounded(_uncut_report(bars, src, change_basis, scope), src, scope)
     if cutoff is not None:
         report = report.where(F.col(src.date) >= F.lit(cutoff))
-    return _shape(report, src, tgt)
+    return _shape(report, src, tgt, scope)
 
 
 def filter_from_date(report: DataFrame, cutoff: str, date_col: str = "Date") -> DataFrame:
