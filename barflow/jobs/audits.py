@@ -225,3 +225,40 @@ LEDGER_REPEATED_DATES_SQL = f"""SELECT source_data, count(*) AS times,
 FROM ingest_ledger
 GROUP BY source_data
 HAVING count(*) >= 2"""
+
+
+def instrument_latest_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the bars into the instrument dimension (twice: the second changes nothing)."""
+    from barflow.operators.dimension import InstrumentDimension
+
+    bars = tables.price_bars(spark, folder)
+    dimension = InstrumentDimension(spark, new_workspace(spark, "instruments") + "/instruments")
+    dimension.upsert(bars)
+    dimension.upsert(bars)
+    return dimension.attributes()
+
+
+_RECENCY_ORDER = ", ".join(f'"{c}" DESC NULLS LAST' for c in (
+    "Date", "Time", "source_key", "Mnemonic", "SecurityDesc", "SecurityType", "Currency",
+    "SecurityID"))
+
+INSTRUMENT_LATEST_ATTRIBUTES_SQL = f"""SELECT ISIN, Mnemonic, SecurityDesc, SecurityType, Currency, SecurityID
+FROM price_bars
+QUALIFY row_number() OVER (PARTITION BY ISIN ORDER BY {_RECENCY_ORDER}) = 1"""
+
+
+def instrument_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """A versioned history of instrument attributes, merged month by month as days arrive.
+
+    The span is merged in two steps (up to and after the middle of the span)
+    to exercise the merge; the result equals a history built at once.
+    """
+    from barflow.operators.dimension import build_history, history_columns, merge_history
+
+    bars = tables.price_bars(spark, folder)
+    split = "2025-04-01"
+    history = build_history(bars.where(F.col("Date") < split))
+    history = merge_history(history, bars.where(F.col("Date") >= split))
+    path = new_workspace(spark, "instrument-history") + "/history"
+    history.write.mode("errorifexists").parquet(path)
+    return history_columns(spark.read.parquet(path))
