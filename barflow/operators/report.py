@@ -229,6 +229,37 @@ def _shape(days: DataFrame, src: SourceColumns, tgt: TargetColumns,
     )
 
 
+def report_from_days(days: DataFrame, cutoff: str | None = None,
+                     src: SourceColumns = DEFAULT_SOURCE, tgt: TargetColumns = DEFAULT_TARGET) -> DataFrame:
+    """The daily report of day aggregates kept elsewhere (for example by a stream).
+
+    ``days`` holds one row per (ISIN, Date) with the unrounded ``opening_price_eur``,
+    ``closing_price_eur``, ``minimum_price_eur``, ``maximum_price_eur`` and
+    ``daily_traded_volume`` of :func:`daily_ohlcv`.
+    """
+    base = days.select(
+        F.col(src.isin), F.col(src.date),
+        F.col("opening_price_eur").alias(_OPEN), F.col("closing_price_eur").alias(_CLOSE),
+        F.col("minimum_price_eur").alias(_LOW), F.col("maximum_price_eur").alias(_HIGH),
+        F.col("daily_traded_volume").alias(_VOLUME),
+    )
+    base = _with_previous(base, src.isin, src.date, _OPEN)
+    base = base.withColumn(_CHANGE, percent_change(F.col(_OPEN), F.col(_PREV)))
+    report = _rounded(base, src)
+    if cutoff is not None:
+        report = report.where(F.col(src.date) >= F.lit(cutoff))
+    return _shape(report, src, tgt)
+
+
+def day_aggregates(complete: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> DataFrame:
+    """Per (ISIN, Date) of complete bars: the unrounded open, close, low, high and volume.
+
+    Works on batch and streaming DataFrames alike (a stream keeps the
+    aggregates in its state store).
+    """
+    return daily_ohlcv(complete, src)
+
+
 def round_measures(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE,
                    tgt: TargetColumns = DEFAULT_TARGET) -> DataFrame:
     """The uncut daily report with every price and the change rounded."""
