@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from barflow.config import JobConfig
 from barflow.operators.report import daily_report, report_schema
 from barflow.plans.ledger import Ledger
-from barflow.plans.planner import incremental_plan, runs_frame
+from barflow.plans.calendar import BadDateRange
+from barflow.plans.ledger import processed_dates
 from barflow.session import checkpoint_dir
 from barflow.sources.sinks import publish_report
 
@@ -45,24 +46,41 @@ class RunResult:
     cutoff: str | None
 
 
+def plan_days(processed: set[dt.date] | None, first: str, as_of: str, lookback_days: int = 1,
+              cutoff: str = "configured") -> tuple[list[str], list[str], str | None]:
+    """(scanned days, recorded days, cutoff) of one run, from the set of processed days.
+
+    The same rules as :func:`barflow.plans.planner.incremental_plan`, for a single
+    run whose ledger has already been reduced to its distinct days.
+    """
+    f, a = dt.date.fromisoformat(first), dt.date.fromisoformat(as_of)
+    if f > a:
+        raise BadDateRange(f"bad date range: first date {first} is after the run date {as_of}")
+    days = [f + dt.timedelta(days=i) for i in range((a - f).days + 1)]
+    missing = days if processed is None else [d for d in days if d not in processed]
+    if not missing:
+        return [], [], None
+    resume = min(missing)
+    start = resume - dt.timedelta(days=lookback_days)
+    scanned = [start + dt.timedelta(days=i) for i in range((a - start).days + 1)]
+    cut = f if cutoff == "configured" else resume
+    return ([d.isoformat() for d in scanned], [d.isoformat() for d in scanned if d >= cut],
+            cut.isoformat())
+
+
 def plan_run(spark: SparkSession, ledger: DataFrame | None, config: JobConfig,
              as_of: str) -> tuple[list[str], list[str], str | None]:
     """(scanned days, recorded days, cutoff) of one run, as ``YYYY-MM-DD`` text.
 
-    The plan is a row per calendar day, so bringing it to the driver is bounded
-    by the calendar, not by the data.
+    The ledger is reduced to its distinct processed days on the executors; that
+    set has at most one row per calendar day, so bringing it to the driver is
+    bounded by the calendar, not by the data.
     """
-    plan = incremental_plan(runs_frame(spark, config.first_extract_date, as_of), ledger,
-                            config.lookback_days, config.cutoff)
-    rows = plan.select(
-        F.date_format("scan_date", "yyyy-MM-dd").alias("d"),
-        F.date_format("cutoff", "yyyy-MM-dd").alias("c"),
-        "record",
-    ).orderBy("d").collect()
-    scanned = [r["d"] for r in rows]
-    recorded = [r["d"] for r in rows if r["record"]]
-    cutoff = rows[0]["c"] if rows else None
-    return scanned, recorded, cutoff
+    processed = None
+    if ledger is not None:
+        processed = {r[0] for r in processed_dates(ledger).collect() if r[0] is not None}
+    return plan_days(processed, config.first_extract_date, as_of, config.lookback_days,
+                     config.cutoff)
 
 
 def run_incremental(spark: SparkSession, source, target_root: str, config: JobConfig,

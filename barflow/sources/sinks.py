@@ -42,8 +42,14 @@ def csv_writer(df: DataFrame):
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
+# Read-side marker for null: an unquoted empty field reads as this marker and so
+# as null, while a quoted empty field (an empty text) stays an empty text.
+_NULL_MARKER = "\u0001null\u0001"
+
+
 def csv_reader(spark: SparkSession, schema: T.StructType | None = None):
     reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("nullValue", _NULL_MARKER)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
