@@ -179,47 +179,28 @@ def replay_runs(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     records nothing.  Returns every report row written, tagged with ``run_id``
     and ``started_at``, and the folder the runs wrote to.
     """
+    from barflow.plans.replay import RUN, ScheduledRun, replay_schedule
+
     root = _seeded_root(spark, folder, "replay")
-    source = _source(spark, folder)
-    runs = tables.job_runs(spark, folder).orderBy("started_at", "run_id").collect()
-    written = []
-    for run in runs:
-        if run["outcome"] == "failed_before_report":
-            continue
-        config = JobConfig(first_extract_date=run["first_extract_date"], trg_format=run["trg_format"])
-        started = run["started_at"]
-        hook = None
-        if run["outcome"] == "failed_after_report":
-            def hook() -> None:
-                raise LoadInterrupted("stopped before recording the days")
-        try:
-            result = run_incremental(spark, source, root, config, run["as_of"], started,
-                                     visible_at=started, before_ledger=hook)
-        except LoadInterrupted:
-            result = None
-        key = sinks.stamped_key(config.report_prefix, started, config.trg_format)
-        path = f"{root}/{key}"
-        if result is not None and result.report_path is None:
-            continue
-        try:
-            rows = sinks.read_table(spark, path, config.trg_format,
-                                    schema=report_schema(PUBLISHED_TARGET))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                continue
-            raise
-        rows = shape_report_columns(rows, REPORT_COLUMNS, current=PUBLISHED_TARGET)
-        written.append(rows.select(F.lit(run["run_id"]).cast("bigint").alias("run_id"),
-                                   F.lit(started).alias("started_at"), *rows.columns))
-    if not written:
-        empty = spark.createDataFrame([], report_schema()).select(
-            F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("timestamp").alias("started_at"),
-            "*")
-        return empty, root
-    out = written[0]
-    for part in written[1:]:
-        out = out.unionByName(part)
-    return out, root
+    runs = [
+        ScheduledRun(r["run_id"], r["started_at"], r["as_of"],
+                     JobConfig(first_extract_date=r["first_extract_date"], trg_format=r["trg_format"]),
+                     r["outcome"])
+        for r in tables.job_runs(spark, folder).collect()
+    ]
+    reports, plans = replay_schedule(spark, tables.price_bars(spark, folder),
+                                     tables.bar_objects(spark, folder), runs, root, LEDGER_FILE)
+    if reports is None:
+        empty = spark.createDataFrame([], report_schema())
+        return empty.select(F.lit(None).cast("bigint").alias("run_id"),
+                            F.lit(None).cast("timestamp").alias("started_at"), "*"), root
+    starts = spark.createDataFrame([(p.run.run_id, p.run.started_at) for p in plans],
+                                   "run_id bigint, started_at timestamp")
+    tagged = reports.select(F.col(RUN).alias("run_id"), *[
+        F.col(a).alias(b) for a, b in zip(PUBLISHED_TARGET.ordered, REPORT_COLUMNS.ordered)])
+    # One row per scheduled run, built on the driver: its size is known and small.
+    return tagged.join(F.broadcast(starts), "run_id").select(
+        "run_id", "started_at", *REPORT_COLUMNS.ordered), root
 
 
 def replay_job_runs(spark: SparkSession, folder: str) -> DataFrame:
