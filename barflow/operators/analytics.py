@@ -108,12 +108,23 @@ def daily_top_movers(report: DataFrame, top: int = 5, change_col: str = "change_
         F.col(change_col).isNotNull()
         & (F.abs(F.col(change_col)) != F.lit(float("inf")))
     ).select(date_col, isin_col, change_col)
-    sides = []
-    for side, order in (("gainer", F.col(change_col).desc()), ("loser", F.col(change_col).asc())):
-        w = Window.partitionBy(date_col).orderBy(order, F.col(isin_col).asc())
-        ranked = finite.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-        sides.append(ranked.select(date_col, F.lit(side).alias("side"), "rank", isin_col, change_col))
-    return sides[0].unionByName(sides[1])
+    # Both rankings share one shuffle by day; each row then yields its sides.
+    by_day = Window.partitionBy(date_col)
+    ranked = finite.select(
+        date_col, isin_col, change_col,
+        F.row_number().over(by_day.orderBy(F.col(change_col).desc(), F.col(isin_col).asc()))
+        .alias("_gain"),
+        F.row_number().over(by_day.orderBy(F.col(change_col).asc(), F.col(isin_col).asc()))
+        .alias("_loss"),
+    ).where((F.col("_gain") <= top) | (F.col("_loss") <= top))
+    sides = F.array(
+        F.when(F.col("_gain") <= top, F.struct(F.lit("gainer").alias("side"), F.col("_gain").alias("rank"))),
+        F.when(F.col("_loss") <= top, F.struct(F.lit("loser").alias("side"), F.col("_loss").alias("rank"))),
+    )
+    exploded = ranked.select(date_col, isin_col, change_col,
+                             F.explode(F.array_compact(sides)).alias("_side"))
+    return exploded.select(date_col, F.col("_side.side").alias("side"),
+                           F.col("_side.rank").alias("rank"), isin_col, change_col)
 
 
 def most_traded_instruments(report: DataFrame, top: int = 20, isin_col: str = "ISIN",

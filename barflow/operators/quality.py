@@ -142,11 +142,16 @@ def instrument_attribute_conflicts(bars: DataFrame, isin_col: str = "ISIN",
     ascending.
     """
     types = {f.name: f.dataType for f in bars.schema.fields}
-    long_form = None
-    for name in attributes:
-        value = F.when(~is_missing(name, types[name]), F.trim(F.col(name).cast("string")))
-        part = bars.select(F.col(isin_col), F.lit(name).alias("attribute"), value.alias("_value"))
-        long_form = part if long_form is None else long_form.unionByName(part)
+    # One scan: each bar becomes one (attribute, value) row per attribute.
+    pairs = F.array(*[
+        F.struct(F.lit(name).alias("attribute"),
+                 F.when(~is_missing(name, types[name]), F.trim(F.col(name).cast("string")))
+                 .alias("_value"))
+        for name in attributes
+    ])
+    long_form = bars.select(F.col(isin_col), F.inline(pairs))
+    # Distinct values per (ISIN, attribute) combine on the map side, so a hot
+    # instrument sends only its few distinct values through the shuffle.
     values = long_form.where(F.col("_value").isNotNull()).distinct()
     grouped = values.groupBy(isin_col, "attribute").agg(
         F.array_sort(F.collect_list("_value")).alias("attribute_values")

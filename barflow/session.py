@@ -26,10 +26,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "barflow") -> SparkSession:
-    """A session with the library's recommended settings (for local runs and tests)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the library's recommended settings.
+
+    ``master=None`` leaves the master to the environment (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
