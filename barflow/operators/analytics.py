@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barflow.config import SourceColumns
 from barflow.functions.numeric import percent_change, round2
 from barflow.operators.report import DEFAULT_SOURCE, completeness, drop_incomplete_rows
+from barflow.plans.calendar import weekdays
 
 
 def hourly_ohlcv(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> DataFrame:
@@ -159,10 +160,8 @@ def instrument_coverage(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) ->
 def market_calendar(bars: DataFrame, first: str, last: str,
                     src: SourceColumns = DEFAULT_SOURCE) -> DataFrame:
     """Every weekday of [first, last]: bars that day, instruments with a complete bar, trading flag."""
-    spark = bars.sparkSession
-    spine = spark.range(1).select(
-        F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).alias("_d")
-    ).where(~F.dayofweek("_d").isin(1, 7)).select(F.date_format("_d", "yyyy-MM-dd").alias("Date"))
+    spine = weekdays(first, last, bars.sparkSession).select(
+        F.date_format("_d", "yyyy-MM-dd").alias("Date"))
     per_instrument = bars.groupBy(F.col(src.date).alias("Date"), src.isin).agg(
         F.count(F.lit(1)).alias("_bars"),
         F.max(completeness(bars, src).cast("int")).alias("_complete"),

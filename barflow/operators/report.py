@@ -251,15 +251,6 @@ def report_from_days(days: DataFrame, cutoff: str | None = None,
     return _shape(report, src, tgt)
 
 
-def day_aggregates(complete: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> DataFrame:
-    """Per (ISIN, Date) of complete bars: the unrounded open, close, low, high and volume.
-
-    Works on batch and streaming DataFrames alike (a stream keeps the
-    aggregates in its state store).
-    """
-    return daily_ohlcv(complete, src)
-
-
 def round_measures(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE,
                    tgt: TargetColumns = DEFAULT_TARGET) -> DataFrame:
     """The uncut daily report with every price and the change rounded."""

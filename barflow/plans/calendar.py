@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.dates import parse_date_strict
@@ -38,7 +38,7 @@ def date_spine(runs: DataFrame, lookback_days: int = 1, id_col: str = "run_id",
     return runs.select(F.col(id_col), F.explode(days).alias("spine_date"))
 
 
-def weekdays(first: str, last: str, spark) -> DataFrame:
+def weekdays(first: str, last: str, spark: SparkSession) -> DataFrame:
     """Monday-to-Friday dates of [first, last] as ``_d``."""
     return spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).alias("_d")

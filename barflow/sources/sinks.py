@@ -47,8 +47,13 @@ def csv_writer(df: DataFrame):
 _NULL_MARKER = "\u0001null\u0001"
 
 
-def csv_reader(spark: SparkSession, schema: T.StructType | None = None):
-    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+def csv_reader(spark: SparkSession, schema: T.StructType | None = None, multi_line: bool = False):
+    """A CSV reader matching :func:`csv_writer`.
+
+    ``multi_line`` allows quoted fields holding line breaks, at the price of
+    reading each file in one task; without it large files split across tasks.
+    """
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
               .option("nullValue", _NULL_MARKER)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
@@ -66,11 +71,11 @@ def write_table(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") ->
 
 
 def read_table(spark: SparkSession, path: str, fmt: str,
-               schema: T.StructType | None = None) -> DataFrame:
+               schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read a table written by :func:`write_table` (CSV needs ``schema`` for types)."""
     check_format(fmt)
     if fmt == "csv":
-        return csv_reader(spark, schema).csv(path)
+        return csv_reader(spark, schema, multi_line).csv(path)
     return spark.read.parquet(path)
 
 

@@ -32,3 +32,18 @@ def test_report_job_matches_sql(spark, small, name, job, statement):
 def test_ordered_report_is_in_key_order(spark, small):
     assert_same(reports.ordered_report(spark, small), small, reports.ORDERED_REPORT_SQL,
                 ordered=True)
+
+
+ODD_CASES = [c for c in CASES if c[0] in (
+    "daily_report", "drop_incomplete_rows", "round_measures", "report_close_basis")]
+
+
+@pytest.mark.parametrize("name,job,statement", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_report_job_on_odd_rows(spark, data_root, name, job, statement):
+    """The copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy of the tables")
+    assert_same(job(spark, folder), folder, statement)

@@ -136,3 +136,10 @@ def test_table_source_respects_the_listing_and_landing_time(spark):
     seen = source.extract(["2024-01-02"], visible_at=dt.datetime(2024, 1, 5))
     assert [r["source_key"] for r in seen.collect()] == ["2024-01-02/a.csv"]
     assert source.extract([]).count() == 0
+
+
+def test_line_breaks_inside_text_need_multi_line_reading(spark, scratch):
+    df = spark.createDataFrame([(1, "two\nlines"), (2, "one line")], "id bigint, text string")
+    sinks.write_table(df, f"{scratch}/t.csv", "csv")
+    back = sinks.read_table(spark, f"{scratch}/t.csv", "csv", schema=df.schema, multi_line=True)
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "two\nlines"), (2, "one line")]
