@@ -126,11 +126,17 @@ def duplicate_bars(bars: DataFrame, key_col: str = "source_key") -> DataFrame:
     grouping.
     """
     value_cols = [c for c in bars.columns if c != key_col]
-    groups = bars.groupBy(*value_cols).agg(
+    # Counting needs only a hash aggregate; the object keys are then gathered
+    # for the (few) repeated bars alone, found by a null-safe semi join.
+    repeated = (bars.groupBy(*value_cols).agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
+    match = [bars[c].eqNullSafe(repeated[c]) for c in value_cols]
+    copies = bars.join(repeated, match, "left_semi")
+    keys = copies.groupBy(*value_cols).agg(
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_set(key_col)).alias("keys"),
     )
-    return groups.where(F.col("copies") > 1)
+    return keys
 
 
 def instrument_attribute_conflicts(bars: DataFrame, isin_col: str = "ISIN",
