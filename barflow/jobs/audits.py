@@ -228,13 +228,15 @@ HAVING count(*) >= 2"""
 
 
 def instrument_latest_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the bars into the instrument dimension (twice: the second changes nothing)."""
+    """Upsert the bars into a new instrument dimension: each instrument's latest attributes.
+
+    Upserting the same bars again changes nothing (see the dimension's tests).
+    """
     from barflow.operators.dimension import InstrumentDimension
 
     bars = tables.price_bars(spark, folder)
     dimension = InstrumentDimension(spark, new_workspace(spark, "instruments") + "/instruments")
     dimension.upsert(bars)
-    dimension.upsert(bars)
     return dimension.attributes()
 
 
