@@ -86,7 +86,11 @@ class FileBarSource:
         return csv_objects.list_objects(self.spark, self.root)
 
     def extract(self, dates: list[str], visible_at: dt.datetime | None = None) -> DataFrame:
-        listing = self.objects().where(key_in_dates("object_key", dates) if dates else F.lit(False))
+        """All bars of objects whose key starts with one of ``dates`` (listing only those days)."""
+        if not dates:
+            return self.spark.createDataFrame([], csv_objects.bar_schema_with_key())
+        listing = csv_objects.list_objects(self.spark, self.root, dates).where(
+            key_in_dates("object_key", dates))
         if visible_at is not None:
             listing = listing.where(F.col("last_modified") <= F.lit(visible_at))
         return csv_objects.read_objects(self.spark, self.root, listing,
