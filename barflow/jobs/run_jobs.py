@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import tables
 from barflow.config import PUBLISHED_TARGET, JobConfig, TargetColumns
 from barflow.jobs import sql
 from barflow.operators.report import report_schema, shape_report_columns
+from barflow.plans.backfill import chunked_backfill as run_chunks
+from barflow.plans.backfill import late_days, month_windows, rebuild_late_days
 from barflow.plans.job import RunResult, run_incremental
 from barflow.plans.ledger import Ledger
+from barflow.plans.replay import RUN, ScheduledRun, merge_reports, replay_schedule, revisions
 from barflow.session import new_workspace
 from barflow.sources import sinks
 from barflow.sources.store import TableBarSource
@@ -179,8 +182,6 @@ def replay_runs(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     records nothing.  Returns every report row written, tagged with ``run_id``
     and ``started_at``, and the folder the runs wrote to.
     """
-    from barflow.plans.replay import RUN, ScheduledRun, replay_schedule
-
     root = _seeded_root(spark, folder, "replay")
     runs = [
         ScheduledRun(r["run_id"], r["started_at"], r["as_of"],
@@ -209,18 +210,6 @@ def replay_job_runs(spark: SparkSession, folder: str) -> DataFrame:
     return rows.drop("started_at")
 
 
-def merge_reports(reports: DataFrame, keys=("ISIN", "Date"), order_col: str = "started_at",
-                  current: DataFrame | None = None) -> DataFrame:
-    """Upsert run reports into a cumulative report keyed by ``keys``: the latest run wins.
-
-    A later run's row replaces the stored row entirely, even with a null
-    change; keys absent from later runs keep their row; nothing is deleted.
-    """
-    candidates = reports if current is None else current.unionByName(reports)
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc(), F.col("run_id").desc())
-    return candidates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-
-
 def cumulative_report_merge(spark: SparkSession, folder: str) -> DataFrame:
     """One cumulative report of every replayed run's rows, merged by (ISIN, Date)."""
     rows, root = replay_runs(spark, folder)
@@ -233,19 +222,7 @@ def cumulative_report_merge(spark: SparkSession, folder: str) -> DataFrame:
 def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows that changed between successive runs reporting the same instrument-day."""
     rows, _ = replay_runs(spark, folder)
-    value_cols = REPORT_COLUMNS.ordered[2:]
-    w = Window.partitionBy("ISIN", "Date").orderBy("started_at", "run_id")
-    lagged = rows.select(
-        "ISIN", "Date", "run_id",
-        F.lag("run_id").over(w).alias("prev_run_id"),
-        *[F.col(c) for c in value_cols],
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in value_cols],
-    ).where(F.col("prev_run_id").isNotNull())
-    changed = F.array_compact(F.array(*[
-        F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c)) for c in value_cols
-    ]))
-    out = lagged.select("ISIN", "Date", "run_id", "prev_run_id", changed.alias("changed_columns"))
-    return out.where(F.size("changed_columns") > 0)
+    return revisions(rows, REPORT_COLUMNS.ordered[2:])
 
 
 # Look-back of the chunked backfill: a week before each month.
@@ -254,8 +231,6 @@ CHUNK_LOOKBACK_DAYS = 7
 
 def chunked_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The whole span backfilled as monthly windows with a week of look-back each."""
-    from barflow.plans.backfill import chunked_backfill as run_chunks
-
     root = new_workspace(spark, "chunked")
     config = JobConfig(first_extract_date=FIRST_DATE)
     report = run_chunks(spark, _source(spark, folder), root, config, FIRST_DATE, AS_OF,
@@ -264,8 +239,6 @@ def chunked_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _chunk_sql() -> str:
-    from barflow.plans.backfill import month_windows
-
     parts = []
     for first, last in month_windows(FIRST_DATE, AS_OF):
         scan_first = (dt.date.fromisoformat(first) - dt.timedelta(days=CHUNK_LOOKBACK_DAYS)).isoformat()
@@ -279,8 +252,6 @@ CHUNKED_BACKFILL_SQL = _chunk_sql()
 
 def reprocess_late_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilt report rows of the days whose objects landed after the day was processed."""
-    from barflow.plans.backfill import late_days, rebuild_late_days
-
     days = late_days(tables.ingest_ledger(spark, folder), tables.bar_objects(spark, folder))
     listed = [r["d"] for r in days.select(F.date_format("late_date", "yyyy-MM-dd").alias("d"))
               .orderBy("d").collect()]

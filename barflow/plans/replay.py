@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.config import JobConfig
@@ -128,3 +128,37 @@ def replay_schedule(spark: SparkSession, bars: DataFrame, listing: DataFrame,
     if new_rows is not None:
         ledger.append(new_rows.coalesce(1))
     return reports, plans
+
+
+def merge_reports(reports: DataFrame, keys=("ISIN", "Date"), order_col: str = "started_at",
+                  current: DataFrame | None = None) -> DataFrame:
+    """Upsert run reports into a cumulative report keyed by ``keys``: the latest run wins.
+
+    A later run's row replaces the stored row entirely, even with a null
+    change; keys absent from later runs keep their row; nothing is deleted.
+    """
+    candidates = reports if current is None else current.unionByName(reports)
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc(), F.col("run_id").desc())
+    return candidates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
+def revisions(rows: DataFrame, value_cols: list[str], keys=("ISIN", "Date"),
+              order_col: str = "started_at") -> DataFrame:
+    """Per key reported by several runs, each run's row against the previous run's row.
+
+    One row per pair where any of ``value_cols`` differs (null equals null),
+    naming the differing columns in ``changed_columns``, in column order.  The
+    window holds one row per run that reported the key.
+    """
+    w = Window.partitionBy(*keys).orderBy(order_col, "run_id")
+    lagged = rows.select(
+        *keys, "run_id",
+        F.lag("run_id").over(w).alias("prev_run_id"),
+        *[F.col(c) for c in value_cols],
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in value_cols],
+    ).where(F.col("prev_run_id").isNotNull())
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c)) for c in value_cols
+    ]))
+    out = lagged.select(*keys, "run_id", "prev_run_id", changed.alias("changed_columns"))
+    return out.where(F.size("changed_columns") > 0)

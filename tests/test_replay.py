@@ -54,3 +54,17 @@ def test_replay_matches_a_step_by_step_simulation(spark, small):
     merged = run_jobs.merge_reports(rows).drop("started_at")
     assert normalise([tuple(r) for r in merged.collect()]) == normalise(
         [r[:1] + r[2:] for r in latest.values()])
+
+
+def test_revisions_name_changed_columns_between_successive_runs(spark):
+    from barflow.plans.replay import revisions
+
+    t = dt.datetime
+    rows = spark.createDataFrame([
+        (1, t(2025, 9, 1), "A", "2025-08-29", 1.0, None),
+        (2, t(2025, 9, 2), "A", "2025-08-29", 1.0, None),
+        (3, t(2025, 9, 3), "A", "2025-08-29", 2.0, 5.0),
+        (3, t(2025, 9, 3), "B", "2025-08-29", 7.0, 1.0),
+    ], "run_id bigint, started_at timestamp, ISIN string, Date string, open double, change double")
+    got = [tuple(r) for r in revisions(rows, ["open", "change"]).collect()]
+    assert got == [("A", "2025-08-29", 3, 2, ["open", "change"])]
