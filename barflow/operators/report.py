@@ -114,24 +114,28 @@ def _day_order(src: SourceColumns) -> Column:
     return F.struct(F.col(src.time), F.col(src.start_price))
 
 
+def _attach_day_price(complete: DataFrame, src: SourceColumns, name: str, first: bool) -> DataFrame:
+    # The day's price comes from a partial aggregate (one row per instrument-day)
+    # joined back to the bars: no bar is shuffled to compute it, the small side
+    # can be broadcast at run time, and a hot instrument-day is split by the
+    # adaptive skew-join handling rather than landing in one window task.
+    pick = F.min(_day_order(src)) if first else F.max(_day_order(src))
+    days = complete.groupBy(src.isin, src.date).agg(pick[src.start_price].alias(name))
+    bars = complete.select(src.isin, src.date, src.time, src.start_price)
+    return bars.join(days, [src.isin, src.date], "inner").select(
+        src.isin, src.date, src.time, src.start_price, name)
+
+
 def opening_price(complete: DataFrame, src: SourceColumns = DEFAULT_SOURCE,
                   name: str = "opening_price_eur") -> DataFrame:
-    """Attach the day's opening price (StartPrice of the least (Time, StartPrice))."""
-    day = Window.partitionBy(src.isin, src.date)
-    return complete.select(
-        src.isin, src.date, src.time, src.start_price,
-        F.min(_day_order(src)).over(day)[src.start_price].alias(name),
-    )
+    """Attach the day's opening price (StartPrice of the least (Time, StartPrice)) to each bar."""
+    return _attach_day_price(complete, src, name, first=True)
 
 
 def closing_price(complete: DataFrame, src: SourceColumns = DEFAULT_SOURCE,
                   name: str = "closing_price_eur") -> DataFrame:
-    """Attach the day's closing price: the StartPrice of the greatest (Time, StartPrice)."""
-    day = Window.partitionBy(src.isin, src.date)
-    return complete.select(
-        src.isin, src.date, src.time, src.start_price,
-        F.max(_day_order(src)).over(day)[src.start_price].alias(name),
-    )
+    """Attach the day's closing price, the StartPrice of the greatest (Time, StartPrice), to each bar."""
+    return _attach_day_price(complete, src, name, first=False)
 
 
 def _ohlcv_aggregates(src: SourceColumns, order: Column) -> list[Column]:
