@@ -26,18 +26,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "barflow") -> SparkSession:
     """A session with the library's recommended settings.
 
-    ``master=None`` leaves the master to the environment (``spark-submit``).
+    ``master=None`` leaves the master to the environment (``spark-submit``);
+    ``shuffle_partitions=None`` leaves the shuffle width to the cluster's setting.
     """
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
