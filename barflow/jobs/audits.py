@@ -22,7 +22,7 @@ def quarantine_incomplete_bars(spark: SparkSession, folder: str) -> DataFrame:
     """
     quarantined = quality.quarantine_incomplete_bars(tables.price_bars(spark, folder))
     path = new_workspace(spark, "quarantine") + "/quarantined_bars"
-    quarantined.write.mode("overwrite").parquet(path)
+    quarantined.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

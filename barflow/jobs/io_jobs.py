@@ -45,7 +45,7 @@ WHERE substr(source_key, 1, 10) IN ({_DATES_SQL})
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the bars as CSV with a header, replacing the target, and read them back."""
     path = new_workspace(spark, "sink-csv") + "/bars.csv"
-    sinks.write_table(tables.price_bars(spark, folder), path, "csv")
+    sinks.write_table(tables.price_bars(spark, folder), path, "csv", mode="overwrite")
     return sinks.read_table(spark, path, "csv", schema=bar_schema_with_key())
 
 
@@ -61,7 +61,7 @@ FROM price_bars"""
 def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Write the bars as Parquet, replacing the target, and read them back."""
     path = new_workspace(spark, "sink-parquet") + "/bars.parquet"
-    sinks.write_table(tables.price_bars(spark, folder), path, "parquet")
+    sinks.write_table(tables.price_bars(spark, folder), path, "parquet", mode="overwrite")
     return sinks.read_table(spark, path, "parquet")
 
 
@@ -76,10 +76,11 @@ def sink_guarded(spark: SparkSession, folder: str) -> DataFrame:
     """
     bars = tables.price_bars(spark, folder)
     path = new_workspace(spark, "sink-guarded") + "/bars"
-    sinks.write_guarded(bars.where(F.col("Date") == GUARDED_DAY), path, "parquet")
-    sinks.write_guarded(bars.where(F.col("Date") == EMPTY_DAY), path, "parquet")
+    sinks.write_guarded(bars.where(F.col("Date") == GUARDED_DAY), path, "parquet", mode="overwrite")
+    sinks.write_guarded(bars.where(F.col("Date") == EMPTY_DAY), path, "parquet", mode="overwrite")
     try:
-        sinks.write_guarded(bars.where(F.col("Date") == GUARDED_DAY), path, "narcuet")
+        sinks.write_guarded(bars.where(F.col("Date") == GUARDED_DAY), path, "narcuet",
+                            mode="overwrite")
     except sinks.WrongFormat:
         pass
     else:

@@ -215,7 +215,7 @@ def cumulative_report_merge(spark: SparkSession, folder: str) -> DataFrame:
     rows, root = replay_runs(spark, folder)
     merged = merge_reports(rows).drop("started_at")
     path = f"{root}/cumulative_report"
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -61,8 +61,11 @@ def csv_reader(spark: SparkSession, schema: T.StructType | None = None, multi_li
     return reader
 
 
-def write_table(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path`` as ``fmt``, replacing the target by default."""
+def write_table(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` to ``path`` as ``fmt``.
+
+    An existing target is an error unless ``mode="overwrite"`` asks to replace it.
+    """
     check_format(fmt)
     if fmt == "csv":
         csv_writer(df).mode(mode).csv(path)
@@ -79,7 +82,7 @@ def read_table(spark: SparkSession, path: str, fmt: str,
     return spark.read.parquet(path)
 
 
-def write_guarded(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> bool:
+def write_guarded(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists") -> bool:
     """Write a non-empty table; return False, writing nothing, for an empty one.
 
     Emptiness is checked before the format, so an empty table with an unknown

@@ -41,9 +41,11 @@ def test_parquet_round_trip_keeps_nan(spark, scratch):
     assert sum(1 for r in back.collect() if r["other"] is not None and math.isnan(r["other"])) == 5
 
 
-def test_writes_replace_the_target(spark, scratch):
+def test_writes_replace_the_target_only_when_asked(spark, scratch):
     sinks.write_table(odd_table(spark), f"{scratch}/t", "parquet")
-    sinks.write_table(odd_table(spark).limit(2), f"{scratch}/t", "parquet")
+    with pytest.raises(Exception, match="already exists"):
+        sinks.write_table(odd_table(spark).limit(2), f"{scratch}/t", "parquet")
+    sinks.write_table(odd_table(spark).limit(2), f"{scratch}/t", "parquet", mode="overwrite")
     assert spark.read.parquet(f"{scratch}/t").count() == 2
 
 
@@ -51,7 +53,7 @@ def test_guarded_write_skips_empty_and_rejects_unknown_formats(spark, scratch):
     target = f"{scratch}/g"
     df = odd_table(spark)
     assert sinks.write_guarded(df, target, "parquet")
-    assert not sinks.write_guarded(df.where(F.lit(False)), target, "parquet")
+    assert not sinks.write_guarded(df.where(F.lit(False)), target, "parquet", mode="overwrite")
     assert not sinks.write_guarded(df.where(F.lit(False)), target, "narcuet")
     with pytest.raises(sinks.WrongFormat):
         sinks.write_guarded(df.limit(1), target, "narcuet")
