@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 from barflow import tables
 from barflow.config import PUBLISHED_TARGET, JobConfig, TargetColumns
 from barflow.jobs import sql
+from barflow.jobs.reports import daily_report
 from barflow.operators.report import report_schema, shape_report_columns
 from barflow.plans.backfill import chunked_backfill as run_chunks
 from barflow.plans.backfill import late_days, month_windows, rebuild_late_days
 from barflow.plans.job import RunResult, run_incremental
 from barflow.plans.ledger import Ledger
-from barflow.plans.replay import RUN, ScheduledRun, merge_reports, replay_schedule, revisions
+from barflow.plans.replay import (
+    RUN,
+    ScheduledRun,
+    merge_reports,
+    replay_schedule,
+    report_differences,
+    revisions,
+)
 from barflow.session import new_workspace
 from barflow.sources import sinks
 from barflow.sources.store import TableBarSource
@@ -225,6 +233,18 @@ def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return revisions(rows, REPORT_COLUMNS.ordered[2:])
 
 
+def report_diff_against_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the cumulative report of the replayed runs differs from a full backfill.
+
+    Resumed runs see only their scanned days, so an instrument whose previous
+    trading day lies before a run's look-back gets no change where a backfill
+    has one; this lists such instrument-days and the values that differ.
+    """
+    rows, _ = replay_runs(spark, folder)
+    published = merge_reports(rows).drop("started_at", "run_id")
+    return report_differences(published, daily_report(spark, folder), REPORT_COLUMNS.ordered[2:])
+
+
 # Look-back of the chunked backfill: a week before each month.
 CHUNK_LOOKBACK_DAYS = 7
 

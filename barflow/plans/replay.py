@@ -162,3 +162,23 @@ def revisions(rows: DataFrame, value_cols: list[str], keys=("ISIN", "Date"),
     ]))
     out = lagged.select(*keys, "run_id", "prev_run_id", changed.alias("changed_columns"))
     return out.where(F.size("changed_columns") > 0)
+
+
+def report_differences(published: DataFrame, backfill: DataFrame, value_cols: list[str],
+                       keys=("ISIN", "Date")) -> DataFrame:
+    """Instrument-days where a published report and a backfill of the same days differ.
+
+    Only keys present in both are compared; ``changed_columns`` names the values
+    that differ (null equals null), in column order, and the last value column
+    (the change) is shown from both sides.
+    """
+    a = published.select(*keys, *[F.col(c).alias(f"_pub_{c}") for c in value_cols])
+    b = backfill.select(*keys, *[F.col(c).alias(f"_bf_{c}") for c in value_cols])
+    both = a.join(b, list(keys), "inner")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_pub_{c}").eqNullSafe(F.col(f"_bf_{c}")), F.lit(c)) for c in value_cols
+    ]))
+    out = both.select(*keys, changed.alias("changed_columns"),
+                      *[F.col(f"_pub_{c}").alias(f"published_{c}") for c in value_cols[-1:]],
+                      *[F.col(f"_bf_{c}").alias(f"backfill_{c}") for c in value_cols[-1:]])
+    return out.where(F.size("changed_columns") > 0)

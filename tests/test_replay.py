@@ -68,3 +68,34 @@ def test_revisions_name_changed_columns_between_successive_runs(spark):
     ], "run_id bigint, started_at timestamp, ISIN string, Date string, open double, change double")
     got = [tuple(r) for r in revisions(rows, ["open", "change"]).collect()]
     assert got == [("A", "2025-08-29", 3, 2, ["open", "change"])]
+
+
+def test_differences_against_a_backfill_match_a_plain_comparison(spark, small):
+    import math
+
+    expected = _simulate(small)
+    latest = {}
+    for r in expected:
+        key = (r[2], r[3])
+        if key not in latest or (r[1], r[0]) > (latest[key][1], latest[key][0]):
+            latest[key] = r
+    _, backfill = duckdb_rows(small, sql.daily_report())
+    names = ["opening_price_eur", "closing_price_eur", "minimum_price_eur", "maximum_price_eur",
+             "daily_traded_volume", "change_prev_closing_pct"]
+
+    def same(a, b):
+        if a is None or b is None:
+            return a is None and b is None
+        return a == b or (isinstance(a, float) and math.isclose(a, b, rel_tol=1e-12))
+
+    want = {}
+    for row in backfill:
+        pub = latest.get((row[0], row[1]))
+        if pub is None:
+            continue
+        changed = [n for n, x, y in zip(names, pub[4:], row[2:]) if not same(x, y)]
+        if changed:
+            want[(row[0], row[1])] = changed
+    got = {(r["ISIN"], r["Date"]): list(r["changed_columns"])
+           for r in run_jobs.report_diff_against_backfill(spark, small).collect()}
+    assert got == want
