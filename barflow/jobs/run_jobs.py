@@ -30,7 +30,7 @@ from barflow.plans.replay import (
     report_differences,
     revisions,
 )
-from barflow.session import new_workspace
+from barflow.session import broadcast_if_small, new_workspace
 from barflow.sources import sinks
 from barflow.sources.store import TableBarSource
 
@@ -207,8 +207,8 @@ def replay_runs(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
                                    "run_id bigint, started_at timestamp")
     tagged = reports.select(F.col(RUN).alias("run_id"), *[
         F.col(a).alias(b) for a, b in zip(PUBLISHED_TARGET.ordered, REPORT_COLUMNS.ordered)])
-    # One row per scheduled run, built on the driver: its size is known and small.
-    return tagged.join(F.broadcast(starts), "run_id").select(
+    # One row per scheduled run, built on the driver: its size is known.
+    return tagged.join(broadcast_if_small(starts, len(plans)), "run_id").select(
         "run_id", "started_at", *REPORT_COLUMNS.ordered), root
 
 

@@ -21,7 +21,7 @@ from barflow.config import JobConfig
 from barflow.operators.report import daily_report
 from barflow.plans.job import plan_days
 from barflow.plans.ledger import Ledger, ledger_rows, processed_dates
-from barflow.session import checkpoint_dir
+from barflow.session import broadcast_if_small, checkpoint_dir
 from barflow.sources import sinks
 from barflow.sources.store import key_in_dates
 
@@ -81,7 +81,9 @@ def scheduled_reports(bars: DataFrame, listing: DataFrame, plans: list[RunPlan],
     # small table in a single join.
     landed = listing.where(key_in_dates("object_key", all_days)).select(
         F.col("object_key").alias(key_col), F.col("last_modified").cast("timestamp").alias("_landed"))
-    seen = (landed.join(F.broadcast(scopes), F.substring(F.col(key_col), 1, 10) == F.col("_key_day"))
+    scope_rows = sum(len(p.scanned) for p in active)
+    seen = (landed.join(broadcast_if_small(scopes, scope_rows),
+                        F.substring(F.col(key_col), 1, 10) == F.col("_key_day"))
             .where(F.col("_landed") <= F.col("_started"))
             .select(key_col, RUN, "_cutoff"))
     visible = bars.where(key_in_dates(key_col, all_days)).join(seen, key_col)

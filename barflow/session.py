@@ -67,3 +67,19 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+# Largest driver-built table (rows) that joins broadcast; beyond it they shuffle.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df, rows: int, limit: int = BROADCAST_ROW_LIMIT):
+    """``df`` marked for broadcast when its known row count is within ``limit``.
+
+    Only for tables whose row count is known before the join (built on the
+    driver from plans or run lists); otherwise the join is left to the planner
+    and adaptive execution, which shuffle both sides.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if rows <= limit else df

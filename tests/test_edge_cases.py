@@ -75,3 +75,21 @@ def test_a_ledger_without_source_data_fails_the_run_before_writing(spark, scratc
         run_incremental(spark, _landed(spark, rows), scratch, JobConfig(first_extract_date="2024-03-04"),
                         "2024-03-04", dt.datetime(2024, 3, 5, 6))
     assert not os.path.exists(os.path.join(scratch, "report1"))
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    import contextlib
+    import io
+
+    from barflow.session import broadcast_if_small
+
+    df = spark.range(3)
+
+    def extended(d):
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            d.explain(extended=True)
+        return buffer.getvalue()
+
+    assert "broadcast" in extended(broadcast_if_small(df, 3, limit=10))
+    assert "broadcast" not in extended(broadcast_if_small(df, 3, limit=2))
