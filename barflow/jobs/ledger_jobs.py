@@ -178,3 +178,26 @@ i AS (SELECT missing_date, missing_date - CAST(row_number() OVER (ORDER BY missi
              AS island FROM m)
 SELECT min(missing_date) AS gap_start, max(missing_date) AS gap_end, CAST(count(*) AS INTEGER) AS days
 FROM i GROUP BY island"""
+
+
+# Longest catch-up run, in reported days.
+CATCHUP_MAX_DAYS = 7
+
+
+def ledger_gap_catchup_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The catch-up runs that would fill the ledger's gaps, a week of days per run at most."""
+    missing = planner.missing_days(_single_run(spark), tables.ingest_ledger(spark, folder))
+    gaps = planner.gap_ranges(missing, scope_cols=("run_id",))
+    return planner.catchup_runs(gaps, CATCHUP_MAX_DAYS, LOOKBACK_DAYS)
+
+
+LEDGER_GAP_CATCHUP_PLAN_SQL = f"""WITH g AS ({LEDGER_GAP_RANGES_SQL}),
+r AS (
+  SELECT gap_start, gap_end, CAST(s AS DATE) AS report_first
+  FROM g, unnest(generate_series(CAST(gap_start AS TIMESTAMP), CAST(gap_end AS TIMESTAMP),
+                                 INTERVAL {CATCHUP_MAX_DAYS} DAY)) t(s)
+)
+SELECT gap_start, least(report_first + {CATCHUP_MAX_DAYS - 1}, gap_end) AS run_as_of, report_first,
+       report_first - {LOOKBACK_DAYS} AS scan_first,
+       CAST(least(report_first + {CATCHUP_MAX_DAYS - 1}, gap_end) - report_first + 1 AS INTEGER) AS days
+FROM r"""

@@ -92,3 +92,29 @@ def gap_ranges(missing: DataFrame, date_col: str = "missing_date",
         F.max(date_col).alias("gap_end"),
         F.count(F.lit(1)).cast("int").alias("days"),
     ).drop("_island")
+
+
+def catchup_runs(gaps: DataFrame, max_days: int, lookback_days: int = 1) -> DataFrame:
+    """Split each gap of unrecorded days into runs that report at most ``max_days`` days.
+
+    ``gaps`` holds ``gap_start, gap_end`` (as from :func:`gap_ranges`).  Each run
+    is ``gap_start, run_as_of`` (its run date), ``report_first`` (its first
+    reported day), ``scan_first`` (``report_first`` less the look-back) and
+    ``days`` (reported days).  Runs of a gap follow each other, so each run's
+    look-back day was reported by the run before it.
+    """
+    if max_days < 1:
+        raise ValueError("max_days must be at least 1")
+    starts = gaps.select(
+        "gap_start", "gap_end",
+        F.explode(F.sequence(F.col("gap_start"), F.col("gap_end"),
+                             F.expr(f"INTERVAL {int(max_days)} DAYS"))).alias("report_first"),
+    )
+    ends = F.least(F.date_add("report_first", max_days - 1), F.col("gap_end"))
+    return starts.select(
+        "gap_start",
+        ends.alias("run_as_of"),
+        "report_first",
+        F.date_sub("report_first", lookback_days).alias("scan_first"),
+        (F.datediff(ends, F.col("report_first")) + 1).cast("int").alias("days"),
+    )

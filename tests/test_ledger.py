@@ -129,3 +129,17 @@ def test_single_run_plan_agrees_with_the_dataframe_planner(spark, small):
         mine = sorted(r["scan_date"].isoformat() for r in plan if r["run_id"] == run["run_id"])
         assert scanned == mine
         assert recorded == [d for d in mine if d >= run["first_extract_date"]]
+
+
+def test_catchup_runs_split_gaps_by_the_longest_run(spark):
+    gaps = spark.createDataFrame([(dt.date(2025, 2, 10), dt.date(2025, 2, 25)),
+                                  (dt.date(2025, 6, 9), dt.date(2025, 6, 9))],
+                                 "gap_start date, gap_end date")
+    got = sorted((r["report_first"].isoformat(), r["run_as_of"].isoformat(), r["scan_first"].isoformat(),
+                  r["days"]) for r in planner.catchup_runs(gaps, 7).collect())
+    assert got == [
+        ("2025-02-10", "2025-02-16", "2025-02-09", 7),
+        ("2025-02-17", "2025-02-23", "2025-02-16", 7),
+        ("2025-02-24", "2025-02-25", "2025-02-23", 2),
+        ("2025-06-09", "2025-06-09", "2025-06-08", 1),
+    ]
