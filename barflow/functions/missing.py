@@ -35,18 +35,27 @@ MISSING_TOKENS = (
 )
 
 
-def is_missing(column: str | Column, data_type: DataType) -> Column:
-    """True where the cell is null, NaN (floating types) or a missing token (text)."""
+def is_present(column: str | Column, data_type: DataType) -> Column:
+    """True where the cell holds a value: not null, not NaN, not a missing token.
+
+    Written as plain conjunctions so that Catalyst can push the not-null part
+    into the scan.
+    """
     col = F.col(column) if isinstance(column, str) else column
-    cond = col.isNull()
+    cond = col.isNotNull()
     if isinstance(data_type, (DoubleType, FloatType)):
-        cond = cond | F.isnan(col)
+        cond = cond & ~F.isnan(col)
     elif isinstance(data_type, StringType):
-        cond = cond | col.isin(*MISSING_TOKENS)
-    return F.coalesce(cond, F.lit(True))
+        cond = cond & ~col.isin(*MISSING_TOKENS)
+    return cond
+
+
+def is_missing(column: str | Column, data_type: DataType) -> Column:
+    """True where the cell is null, NaN (floating types) or a missing token (text)."""
+    return ~is_present(column, data_type)
 
 
 def missing_or_null(column: str | Column, data_type: DataType) -> Column:
     """The cell itself, or null where it is missing (NaN and tokens become null)."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.when(~is_missing(col, data_type), col)
+    return F.when(is_present(col, data_type), col)

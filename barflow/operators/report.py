@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.config import SourceColumns, TargetColumns
-from barflow.functions.missing import is_missing
+from barflow.functions.missing import is_present
 from barflow.functions.numeric import percent_change, round2
 
 DEFAULT_SOURCE = SourceColumns()
@@ -84,7 +84,7 @@ def completeness(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> Column
     types = {f.name: f.dataType for f in bars.schema.fields}
     cond = F.lit(True)
     for c in src.ordered:
-        cond = cond & ~is_missing(c, types[c])
+        cond = cond & is_present(c, types[c])
     return cond
 
 
