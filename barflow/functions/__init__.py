@@ -8,7 +8,7 @@ from barflow.functions.dates import (
     parse_date_strict,
     parse_ledger_stamp,
 )
-from barflow.functions.missing import MISSING_TOKENS, is_missing, missing_or_null
+from barflow.functions.missing import MISSING_TOKENS, is_missing, is_present, missing_or_null
 from barflow.functions.numeric import percent_change, round2
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "format_ledger_stamp",
     "format_report_stamp",
     "is_missing",
+    "is_present",
     "missing_or_null",
     "parse_date_lenient",
     "parse_date_strict",
