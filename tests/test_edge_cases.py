@@ -93,3 +93,16 @@ def test_broadcast_only_within_the_row_bound(spark):
 
     assert "broadcast" in extended(broadcast_if_small(df, 3, limit=10))
     assert "broadcast" not in extended(broadcast_if_small(df, 3, limit=2))
+
+
+def test_file_store_sees_only_objects_landed_by_the_run_start(spark, scratch):
+    stage(scratch)
+    landed = dt.datetime(2021, 4, 20, 12, tzinfo=dt.timezone.utc).timestamp()
+    late = dt.datetime(2021, 4, 25, 12, tzinfo=dt.timezone.utc).timestamp()
+    for day in ("2021-04-18", "2021-04-19"):
+        for name in os.listdir(os.path.join(scratch, day)):
+            stamp = late if day == "2021-04-19" else landed
+            os.utime(os.path.join(scratch, day, name), (stamp, stamp))
+    source = FileBarSource(spark, scratch)
+    seen = source.extract(["2021-04-18", "2021-04-19"], visible_at=dt.datetime(2021, 4, 21))
+    assert sorted({r["Date"] for r in seen.collect()}) == ["2021-04-18"]
