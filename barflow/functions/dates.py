@@ -7,6 +7,8 @@ report object is stamped ``YYYYMMDD_HHMMSS``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,9 +48,19 @@ def parse_date_lenient(column: str | Column) -> Column:
 
 
 def parse_ledger_stamp(column: str | Column) -> Column:
-    """Read a ledger stamp in either of its formats as a timestamp (no zone shift)."""
+    """Read a ledger stamp in either of its formats as a zone-free timestamp (NTZ).
+
+    Text in neither format gives null.
+    """
     col = _col(column)
-    return F.coalesce(
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd HHmmss")),
-    ).cast("timestamp")
+    return (
+        F.when(col.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+               F.to_timestamp_ntz(col, F.lit("yyyy-MM-dd HH:mm:ss")))
+        .when(col.rlike(r"^\d{4}-\d{2}-\d{2} \d{6}$"),
+              F.to_timestamp_ntz(col, F.lit("yyyy-MM-dd HHmmss")))
+    )
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal of a naive datetime (no session or process zone applied)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

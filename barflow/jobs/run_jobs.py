@@ -202,9 +202,9 @@ def replay_runs(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     if reports is None:
         empty = spark.createDataFrame([], report_schema())
         return empty.select(F.lit(None).cast("bigint").alias("run_id"),
-                            F.lit(None).cast("timestamp").alias("started_at"), "*"), root
+                            F.lit(None).cast("timestamp_ntz").alias("started_at"), "*"), root
     starts = spark.createDataFrame([(p.run.run_id, p.run.started_at) for p in plans],
-                                   "run_id bigint, started_at timestamp")
+                                   "run_id bigint, started_at timestamp_ntz")
     tagged = reports.select(F.col(RUN).alias("run_id"), *[
         F.col(a).alias(b) for a, b in zip(PUBLISHED_TARGET.ordered, REPORT_COLUMNS.ordered)])
     # One row per scheduled run, built on the driver: its size is known.

@@ -40,6 +40,15 @@ def expected_by(col: str = KEY):
     )
 
 
+def minutes_between(start, end):
+    """Whole minutes from ``start`` to ``end`` (rounded down for later ``end``).
+
+    Both are zone-free timestamps, so no daylight-saving shift of the
+    session's time zone enters the difference.
+    """
+    return F.timestamp_diff("MINUTE", start, end).cast("bigint")
+
+
 def late_objects(listing: DataFrame) -> DataFrame:
     """Objects that landed more than an hour after their hour ended, with the delay."""
     timed = listing.select(
@@ -48,13 +57,8 @@ def late_objects(listing: DataFrame) -> DataFrame:
         F.col("last_modified").cast("timestamp_ntz").alias("last_modified"),
     )
     late = timed.where(F.col("last_modified") > F.col("expected_by"))
-    return late.withColumn(
-        "delay_minutes",
-        F.floor(
-            (F.unix_micros(F.col("last_modified").cast("timestamp"))
-             - F.unix_micros(F.col("expected_by").cast("timestamp"))) / F.lit(60_000_000)
-        ).cast("bigint"),
-    )
+    return late.withColumn("delay_minutes",
+                           minutes_between(F.col("expected_by"), F.col("last_modified")))
 
 
 def _bar_keys(bars: DataFrame, key_col: str) -> DataFrame:

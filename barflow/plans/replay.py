@@ -72,7 +72,7 @@ def scheduled_reports(bars: DataFrame, listing: DataFrame, plans: list[RunPlan],
     config = active[0].run.config
     scopes = spark.createDataFrame(
         [(p.run.run_id, p.run.started_at, p.cutoff, d) for p in active for d in p.scanned],
-        f"{RUN} bigint, _started timestamp, _cutoff string, _key_day string",
+        f"{RUN} bigint, _started timestamp_ntz, _cutoff string, _key_day string",
     )
     all_days = sorted({d for p in active for d in p.scanned})
     # Which run sees which object: the listing under the scanned days joined with
@@ -80,7 +80,8 @@ def scheduled_reports(bars: DataFrame, listing: DataFrame, plans: list[RunPlan],
     # kept where the object had landed by the run's start.  Bars then meet this
     # small table in a single join.
     landed = listing.where(key_in_dates("object_key", all_days)).select(
-        F.col("object_key").alias(key_col), F.col("last_modified").cast("timestamp").alias("_landed"))
+        F.col("object_key").alias(key_col),
+        F.col("last_modified").cast("timestamp_ntz").alias("_landed"))
     scope_rows = sum(len(p.scanned) for p in active)
     seen = (landed.join(broadcast_if_small(scopes, scope_rows),
                         F.substring(F.col(key_col), 1, 10) == F.col("_key_day"))

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.dates import ntz_literal
 from barflow.sources import csv_objects
 
 
@@ -65,7 +66,8 @@ class TableBarSource:
             # execution turns this semi join into a broadcast.
             landed = self.listing.where(key_in_dates("object_key", dates))
             if visible_at is not None:
-                landed = landed.where(F.col("last_modified") <= F.lit(visible_at))
+                landed = landed.where(F.col("last_modified").cast("timestamp_ntz")
+                                      <= ntz_literal(visible_at))
             selected = selected.join(
                 landed.select(F.col("object_key").alias(self.key_col)), self.key_col, "left_semi"
             ).select(*self.bars.columns)
@@ -92,6 +94,6 @@ class FileBarSource:
         listing = csv_objects.list_objects(self.spark, self.root, dates).where(
             key_in_dates("object_key", dates))
         if visible_at is not None:
-            listing = listing.where(F.col("last_modified") <= F.lit(visible_at))
+            listing = listing.where(F.col("last_modified") <= ntz_literal(visible_at))
         return csv_objects.read_objects(self.spark, self.root, listing,
                                         align_by_name=self.align_by_name)

@@ -30,3 +30,19 @@ def test_job_matches_sql(spark, small, name, job, statement):
 
 def test_every_job_module_has_statements():
     assert len(CASES) >= 45
+
+
+@pytest.mark.parametrize("name", ["late_objects", "ledger_repeated_dates", "format_dates",
+                                  "reprocess_late_dates", "redelivered_objects"])
+def test_time_results_do_not_depend_on_the_session_time_zone(spark, small, name):
+    job, statement = next((fn, sql_text) for n, fn, sql_text in CASES if n == name)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        rows = job(spark, small).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    from tests.compare import duckdb_rows, normalise
+
+    _, expected = duckdb_rows(small, statement)
+    assert normalise([tuple(r) for r in rows]) == normalise(expected)
