@@ -106,3 +106,19 @@ def test_file_store_sees_only_objects_landed_by_the_run_start(spark, scratch):
     source = FileBarSource(spark, scratch)
     seen = source.extract(["2021-04-18", "2021-04-19"], visible_at=dt.datetime(2021, 4, 21))
     assert sorted({r["Date"] for r in seen.collect()}) == ["2021-04-18"]
+
+
+def test_file_listing_times_are_utc_whatever_the_session_zone(spark, scratch):
+    from barflow.sources import csv_objects
+
+    stage(scratch)
+    stamp = dt.datetime(2021, 7, 1, 12, 30, tzinfo=dt.timezone.utc).timestamp()
+    path = os.path.join(scratch, "2021-04-16", "2021-04-16_BINS_XETR15.csv")
+    os.utime(path, (stamp, stamp))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        rows = csv_objects.list_objects(spark, scratch, ["2021-04-16"]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r["last_modified"] for r in rows] == [dt.datetime(2021, 7, 1, 12, 30)]
