@@ -110,5 +110,6 @@ def run_incremental(spark: SparkSession, source, target_root: str, config: JobCo
     if recorded:
         days = spark.createDataFrame([(d,) for d in recorded], "d string").select(
             F.to_date("d").alias("record_date"))
-        ledger.append_days(days, run_ts)
+        # The ledger was read and validated when the run was planned.
+        ledger.append_days(days, run_ts, validate=False)
     return RunResult(report, path, scanned, recorded, cutoff)

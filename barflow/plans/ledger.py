@@ -79,14 +79,20 @@ class Ledger:
             return None
         return validate(df)
 
-    def append(self, rows: DataFrame) -> None:
-        """Validate the existing ledger, then add ``rows`` without rewriting anything."""
-        self.read()
+    def append(self, rows: DataFrame, validate: bool = True) -> None:
+        """Validate the existing ledger, then add ``rows`` without rewriting anything.
+
+        ``validate=False`` skips the check for a caller that has just read the
+        ledger itself (one writer at a time is assumed).
+        """
+        if validate:
+            self.read()
         (rows.select(DATE_COL, STAMP_COL).write.mode("append")
          .option("header", True).option("escape", '"').csv(self.path))
 
-    def append_days(self, days: DataFrame, run_ts: dt.datetime, date_col: str = "record_date") -> None:
-        self.append(ledger_rows(days, run_ts, date_col))
+    def append_days(self, days: DataFrame, run_ts: dt.datetime, date_col: str = "record_date",
+                    validate: bool = True) -> None:
+        self.append(ledger_rows(days, run_ts, date_col), validate)
 
     def import_rows(self, ledger: DataFrame) -> None:
         """Seed the ledger from an existing table of ledger rows (kept as they are)."""
