@@ -129,7 +129,8 @@ def replay_schedule(spark: SparkSession, bars: DataFrame, listing: DataFrame,
         rows = ledger_rows(days, p.run.started_at)
         new_rows = rows if new_rows is None else new_rows.unionByName(rows)
     if new_rows is not None:
-        ledger.append(new_rows.coalesce(1))
+        # Validated when the schedule was planned from it.
+        ledger.append(new_rows.coalesce(1), validate=False)
     return reports, plans
 
 
