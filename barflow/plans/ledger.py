@@ -94,6 +94,20 @@ class Ledger:
                     validate: bool = True) -> None:
         self.append(ledger_rows(days, run_ts, date_col), validate)
 
+    def compact_to(self, path: str) -> "Ledger":
+        """Copy the ledger's rows, repeats kept, into one file at a new ``path``.
+
+        Runs append one part file each; a long-lived ledger can be compacted
+        this way and the job pointed at the new path.  Nothing is deleted, and
+        an existing ``path`` is an error.
+        """
+        current = self.read()
+        if current is None:
+            raise ValueError(f"no ledger at {self.path}")
+        (current.select(DATE_COL, STAMP_COL).coalesce(1).write.mode("errorifexists")
+         .option("header", True).option("escape", '"').csv(path))
+        return Ledger(self.spark, path)
+
     def import_rows(self, ledger: DataFrame) -> None:
         """Seed the ledger from an existing table of ledger rows (kept as they are)."""
         validate(ledger)

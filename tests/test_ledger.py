@@ -143,3 +143,17 @@ def test_catchup_runs_split_gaps_by_the_longest_run(spark):
         ("2025-02-24", "2025-02-25", "2025-02-23", 2),
         ("2025-06-09", "2025-06-09", "2025-06-08", 1),
     ]
+
+
+def test_compacted_ledger_keeps_every_row_in_one_file(spark, scratch):
+    import os
+
+    store = ledger.Ledger(spark, f"{scratch}/meta_file.csv")
+    for day in ("2022-04-11", "2022-04-12", "2022-04-12"):
+        store.import_rows(ledger_df(spark, [day]))
+    compacted = store.compact_to(f"{scratch}/meta_compacted.csv")
+    parts = [n for n in os.listdir(f"{scratch}/meta_compacted.csv") if n.endswith(".csv")]
+    assert len(parts) == 1
+    assert sorted(map(tuple, compacted.read().collect())) == sorted(map(tuple, store.read().collect()))
+    with pytest.raises(Exception, match="already exists"):
+        store.compact_to(f"{scratch}/meta_compacted.csv")
