@@ -8,16 +8,24 @@ from barflow import tables
 from barflow.jobs.audits import LATE_OBJECTS_SQL
 from barflow.jobs.reports import DAILY_REPORT_SQL, REPORT_FIRST_DATE
 from barflow.session import new_workspace
+from barflow.sources.csv_objects import ANY_AGE
 from barflow.streaming import daily
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stored table's files read as a stream (new files in the folder arrive as new input)."""
+def table_stream(spark: SparkSession, folder: str, name: str,
+                 max_bytes_per_trigger: int = 4_000_000_000) -> DataFrame:
+    """A stored table's files read as a stream (new files of the table arrive as new input).
+
+    The table may be one file or a folder of part files, and files count however old they are.
+    """
     schema = tables.load(spark, folder, name).schema
+    # Written as a glob, the path may name a file: a stream takes a plain path for a folder.
+    path = tables.table_path(folder, name)
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+            .option("recursiveFileLookup", True)
+            .option("maxFileAge", ANY_AGE)
+            .option("maxBytesPerTrigger", max_bytes_per_trigger)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def streaming_daily_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def csv_writer(df: DataFrame):
 
 # Read-side marker for null: an unquoted empty field reads as this marker and so
 # as null, while a quoted empty field (an empty text) stays an empty text.
-_NULL_MARKER = "\u0001null\u0001"
+NULL_MARKER = "\u0001null\u0001"
 
 
 def csv_reader(spark: SparkSession, schema: T.StructType | None = None, multi_line: bool = False):
@@ -54,7 +54,7 @@ def csv_reader(spark: SparkSession, schema: T.StructType | None = None, multi_li
     reading each file in one task; without it large files split across tasks.
     """
     reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-              .option("nullValue", _NULL_MARKER)
+              .option("nullValue", NULL_MARKER)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
