@@ -250,17 +250,14 @@ QUALIFY row_number() OVER (PARTITION BY ISIN ORDER BY {_RECENCY_ORDER}) = 1"""
 
 
 def instrument_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """A versioned history of instrument attributes, merged month by month as days arrive.
+    """A versioned history of instrument attributes, merged in two steps as days arrive.
 
-    The span is merged in two steps (up to and after the middle of the span)
-    to exercise the merge; the result equals a history built at once.
+    The result equals a history built at once from all bars.
     """
-    from barflow.operators.dimension import build_history, history_columns, merge_history
+    from barflow.operators.dimension import InstrumentHistory
 
     bars = tables.price_bars(spark, folder)
     split = "2025-04-01"
-    history = build_history(bars.where(F.col("Date") < split))
-    history = merge_history(history, bars.where(F.col("Date") >= split))
-    path = new_workspace(spark, "instrument-history") + "/history"
-    history.write.mode("errorifexists").parquet(path)
-    return history_columns(spark.read.parquet(path))
+    history = InstrumentHistory(spark, new_workspace(spark, "instrument-history"))
+    history.merge(bars.where(F.col("Date") < split))
+    return history.merge(bars.where(F.col("Date") >= split))
