@@ -94,7 +94,8 @@ SINK_GUARDED_SQL = f"""SELECT * FROM price_bars WHERE "Date" = '{GUARDED_DAY}'""
 def publish_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the daily report under a run-stamped Parquet object and read it back."""
     root = new_workspace(spark, "publish")
-    report = shape_report_columns(daily_report(spark, folder), PUBLISHED_TARGET)
+    # Checkpointed: the emptiness check and the write both read it.
+    report = shape_report_columns(daily_report(spark, folder), PUBLISHED_TARGET).checkpoint()
     path = sinks.publish_report(report, root, REPORT_PREFIX, RUN_TIME, "parquet")
     if path is None:
         return spark.createDataFrame([], report_schema())

@@ -102,30 +102,22 @@ def daily_top_movers(report: DataFrame, top: int = 5, change_col: str = "change_
     """The ``top`` biggest gainers and losers per day by reported change.
 
     Rows with a null or infinite change take no part; ties go to the lower ISIN.
-    The rank filter lets Spark keep only the leading rows of each day before
-    the window's shuffle.
+    Each side has a ranking of its own, so that Spark keeps only the leading rows of
+    each day before the window's shuffle.
     """
     finite = report.where(
         F.col(change_col).isNotNull()
         & (F.abs(F.col(change_col)) != F.lit(float("inf")))
     ).select(date_col, isin_col, change_col)
-    # Both rankings share one shuffle by day; each row then yields its sides.
-    by_day = Window.partitionBy(date_col)
-    ranked = finite.select(
-        date_col, isin_col, change_col,
-        F.row_number().over(by_day.orderBy(F.col(change_col).desc(), F.col(isin_col).asc()))
-        .alias("_gain"),
-        F.row_number().over(by_day.orderBy(F.col(change_col).asc(), F.col(isin_col).asc()))
-        .alias("_loss"),
-    ).where((F.col("_gain") <= top) | (F.col("_loss") <= top))
-    sides = F.array(
-        F.when(F.col("_gain") <= top, F.struct(F.lit("gainer").alias("side"), F.col("_gain").alias("rank"))),
-        F.when(F.col("_loss") <= top, F.struct(F.lit("loser").alias("side"), F.col("_loss").alias("rank"))),
-    )
-    exploded = ranked.select(date_col, isin_col, change_col,
-                             F.explode(F.array_compact(sides)).alias("_side"))
-    return exploded.select(date_col, F.col("_side.side").alias("side"),
-                           F.col("_side.rank").alias("rank"), isin_col, change_col)
+
+    def leaders(side: str, order) -> DataFrame:
+        by_day = Window.partitionBy(date_col).orderBy(order, F.col(isin_col).asc())
+        return finite.withColumn("rank", F.row_number().over(by_day)).where(
+            F.col("rank") <= top).select(date_col, F.lit(side).alias("side"), "rank", isin_col,
+                                         change_col)
+
+    return leaders("gainer", F.col(change_col).desc()).union(
+        leaders("loser", F.col(change_col).asc()))
 
 
 def most_traded_instruments(report: DataFrame, top: int = 20, isin_col: str = "ISIN",

@@ -82,13 +82,22 @@ def late_bars(bars: DataFrame, date_col: str = "Date", key_col: str = "source_ke
     )
 
 
+def _repeated(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """The rows that are equal to another one in ``cols``, and few others.
+
+    Only a 64-bit hash of each row is shuffled to find them.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*cols))
+    several = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return hashed.join(several.select("_hash"), "_hash", "left_semi").drop("_hash")
+
+
 def bar_quality_by_date(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> DataFrame:
     """Per Date: all bars, complete and incomplete ones, exact repeats, zero-price and inverted bars.
 
-    Exact repeats need the rows grouped on every column; the per-row flags are
-    carried through that same aggregate, so the table is shuffled once.
+    The counts combine before their shuffle; exact repeats are counted among the rows whose
+    hashes repeat.
     """
-    cols = bars.columns
     complete = completeness(bars, src)
     zero = F.lit(False)
     for c in src.prices:
@@ -96,26 +105,21 @@ def bar_quality_by_date(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) ->
     inverted = _present(src.min_price) & _present(src.max_price) & (
         F.col(src.min_price) > F.col(src.max_price)
     )
-    flagged = bars.select(
-        *cols,
-        complete.cast("int").alias("_complete"),
-        (complete & zero).cast("int").alias("_zero"),
-        inverted.cast("int").alias("_inverted"),
-    )
-    distinct_rows = flagged.groupBy(*cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("_complete").alias("_complete"),
-        F.max("_zero").alias("_zero"),
-        F.max("_inverted").alias("_inverted"),
-    )
-    return distinct_rows.groupBy(src.date).agg(
-        F.sum("_n").cast("bigint").alias("bars"),
-        F.sum(F.col("_n") * F.col("_complete")).cast("bigint").alias("complete_bars"),
-        F.sum(F.col("_n") * (1 - F.col("_complete"))).cast("bigint").alias("incomplete_bars"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_rows"),
-        F.sum(F.col("_n") * F.col("_zero")).cast("bigint").alias("zero_price_bars"),
-        F.sum(F.col("_n") * F.col("_inverted")).cast("bigint").alias("inverted_bars"),
+    counts = bars.groupBy(src.date).agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count_if(complete).alias("complete_bars"),
+        F.count_if(~complete).alias("incomplete_bars"),
+        F.count_if(complete & zero).alias("zero_price_bars"),
+        F.count_if(inverted).alias("inverted_bars"),
     )
+    groups = _repeated(bars, bars.columns).groupBy(*bars.columns).agg(
+        (F.count(F.lit(1)) - 1).alias("_again"))
+    repeats = groups.groupBy(F.col(src.date).alias("_date")).agg(
+        F.sum("_again").alias("repeated_rows"))
+    return counts.join(repeats, F.col(src.date).eqNullSafe(F.col("_date")), "left").select(
+        src.date, "bars", "complete_bars", "incomplete_bars",
+        F.coalesce("repeated_rows", F.lit(0)).alias("repeated_rows"), "zero_price_bars",
+        "inverted_bars")
 
 
 def duplicate_bars(bars: DataFrame, key_col: str = "source_key") -> DataFrame:
@@ -126,17 +130,10 @@ def duplicate_bars(bars: DataFrame, key_col: str = "source_key") -> DataFrame:
     grouping.
     """
     value_cols = [c for c in bars.columns if c != key_col]
-    # Counting needs only a hash aggregate; the object keys are then gathered
-    # for the (few) repeated bars alone, found by a null-safe semi join.
-    repeated = (bars.groupBy(*value_cols).agg(F.count(F.lit(1)).alias("copies"))
-                .where(F.col("copies") > 1))
-    match = [bars[c].eqNullSafe(repeated[c]) for c in value_cols]
-    copies = bars.join(repeated, match, "left_semi")
-    keys = copies.groupBy(*value_cols).agg(
+    return _repeated(bars, value_cols).groupBy(*value_cols).agg(
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_set(key_col)).alias("keys"),
-    )
-    return keys
+    ).where(F.col("copies") > 1)
 
 
 def instrument_attribute_conflicts(bars: DataFrame, isin_col: str = "ISIN",
@@ -151,7 +148,7 @@ def instrument_attribute_conflicts(bars: DataFrame, isin_col: str = "ISIN",
     # One scan: each bar becomes one (attribute, value) row per attribute.
     pairs = F.array(*[
         F.struct(F.lit(name).alias("attribute"),
-                 F.when(~is_missing(name, types[name]), F.trim(F.col(name).cast("string")))
+                 F.when(~is_missing(name, types[name]), F.regexp_replace(F.col(name).cast("string"), r"^\s+|\s+$", ""))
                  .alias("_value"))
         for name in attributes
     ])
