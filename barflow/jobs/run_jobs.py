@@ -24,6 +24,7 @@ from barflow.plans.job import RunResult, run_incremental
 from barflow.plans.ledger import Ledger
 from barflow.plans.replay import (
     RUN,
+    CumulativeReport,
     ScheduledRun,
     merge_reports,
     replay_schedule,
@@ -219,12 +220,14 @@ def replay_job_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cumulative_report_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """One cumulative report of every replayed run's rows, merged by (ISIN, Date)."""
+    """One cumulative report of every replayed run's rows, merged by (ISIN, Date) run by run."""
     rows, root = replay_runs(spark, folder)
-    merged = merge_reports(rows).drop("started_at")
-    path = f"{root}/cumulative_report"
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stored = CumulativeReport(spark, f"{root}/cumulative_report")
+    runs = rows.select("started_at", "run_id").distinct().orderBy("started_at", "run_id").collect()
+    merged = rows
+    for run in runs:
+        merged = stored.merge(rows.where(F.col("run_id") == run["run_id"]))
+    return merged.drop("started_at")
 
 
 def report_revisions(spark: SparkSession, folder: str) -> DataFrame:

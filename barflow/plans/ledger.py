@@ -60,7 +60,11 @@ def ledger_rows(days: DataFrame, run_ts: dt.datetime, date_col: str = "record_da
 
 
 class Ledger:
-    """An append-only CSV ledger at ``path``."""
+    """An append-only CSV ledger at ``path``.
+
+    ``path`` may also be a single CSV file that another system left.  It is never changed: new
+    rows go to a folder beside it, named ``path`` and ``.days``, and both are read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -68,16 +72,27 @@ class Ledger:
 
     def read(self) -> DataFrame | None:
         """The stored rows as text, validated; None when the ledger does not exist."""
+        df = self._stored(self.path)
+        if df is None or not df.columns:
+            return None
+        validate(df)
+        added = self._stored(f"{self.path}.days") if self._is_file(df) else None
+        return df if added is None else df.unionByName(added, allowMissingColumns=True)
+
+    def _stored(self, path: str) -> DataFrame | None:
         try:
-            df = (self.spark.read.option("header", True).option("inferSchema", False)
-                  .option("escape", '"').csv(self.path))
+            return (self.spark.read.option("header", True).option("inferSchema", False)
+                    .option("ignoreLeadingWhiteSpace", False)
+                    .option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(path))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
             raise
-        if not df.columns:
-            return None
-        return validate(df)
+
+    def _is_file(self, stored: DataFrame | None) -> bool:
+        """Whether ``path`` itself is the one file that holds the rows."""
+        files = stored.inputFiles() if stored is not None else []
+        return len(files) == 1 and files[0].rsplit("/", 1)[-1] == self.path.rsplit("/", 1)[-1]
 
     def append(self, rows: DataFrame, validate: bool = True) -> None:
         """Validate the existing ledger, then add ``rows`` without rewriting anything.
@@ -87,8 +102,14 @@ class Ledger:
         """
         if validate:
             self.read()
-        (rows.select(DATE_COL, STAMP_COL).write.mode("append")
-         .option("header", True).option("escape", '"').csv(self.path))
+        path = f"{self.path}.days" if self._is_file(self._stored(self.path)) else self.path
+        # A run adds one row per day: one part file holds them.
+        self._writer(rows).mode("append").csv(path)
+
+    def _writer(self, rows: DataFrame):
+        return (rows.select(DATE_COL, STAMP_COL).coalesce(1).write.option("header", True)
+                .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False))
 
     def append_days(self, days: DataFrame, run_ts: dt.datetime, date_col: str = "record_date",
                     validate: bool = True) -> None:
@@ -104,8 +125,7 @@ class Ledger:
         current = self.read()
         if current is None:
             raise ValueError(f"no ledger at {self.path}")
-        (current.select(DATE_COL, STAMP_COL).coalesce(1).write.mode("errorifexists")
-         .option("header", True).option("escape", '"').csv(path))
+        self._writer(current).mode("errorifexists").csv(path)
         return Ledger(self.spark, path)
 
     def import_rows(self, ledger: DataFrame) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.config import JobConfig
+from barflow.operators.dimension import VersionedTable
 from barflow.operators.report import daily_report
 from barflow.plans.job import plan_days
 from barflow.plans.ledger import Ledger, ledger_rows, processed_dates
@@ -172,17 +173,38 @@ def report_differences(published: DataFrame, backfill: DataFrame, value_cols: li
                        keys=("ISIN", "Date")) -> DataFrame:
     """Instrument-days where a published report and a backfill of the same days differ.
 
-    Only keys present in both are compared; ``changed_columns`` names the values
-    that differ (null equals null), in column order, and the last value column
-    (the change) is shown from both sides.
+    The days compared are those from the first published one on.  ``changed_columns`` names the
+    values that differ (null equals null), in column order, and the last value column (the
+    change) is shown from both sides.  An instrument-day that only the backfill has was never
+    published: ``is_published`` is false and all its values count as changed.
     """
-    a = published.select(*keys, *[F.col(c).alias(f"_pub_{c}") for c in value_cols])
+    a = published.select(*keys, F.lit(True).alias("_published"),
+                         *[F.col(c).alias(f"_pub_{c}") for c in value_cols])
     b = backfill.select(*keys, *[F.col(c).alias(f"_bf_{c}") for c in value_cols])
-    both = a.join(b, list(keys), "inner")
+    first = published.agg(F.min(keys[-1])).first()[0]
+    both = b.where(F.col(keys[-1]) >= F.lit(first)).join(a, list(keys), "left").withColumn(
+        "is_published", F.coalesce("_published", F.lit(False)))
     changed = F.array_compact(F.array(*[
-        F.when(~F.col(f"_pub_{c}").eqNullSafe(F.col(f"_bf_{c}")), F.lit(c)) for c in value_cols
+        F.when(~F.col("is_published") | ~F.col(f"_pub_{c}").eqNullSafe(F.col(f"_bf_{c}")),
+               F.lit(c)) for c in value_cols
     ]))
-    out = both.select(*keys, changed.alias("changed_columns"),
+    out = both.select(*keys, "is_published", changed.alias("changed_columns"),
                       *[F.col(f"_pub_{c}").alias(f"published_{c}") for c in value_cols[-1:]],
                       *[F.col(f"_bf_{c}").alias(f"backfill_{c}") for c in value_cols[-1:]])
     return out.where(F.size("changed_columns") > 0)
+
+
+class CumulativeReport:
+    """A stored report of all runs so far, one row per key, the latest run's.
+
+    Rows keep their run's id and start, which decide between runs.  Every merge writes a new
+    version of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys=("ISIN", "Date")):
+        self.table = VersionedTable(spark, path)
+        self.keys = keys
+
+    def merge(self, reports: DataFrame) -> DataFrame:
+        """Merge the rows of one or more runs (``run_id``, ``started_at``, keys and values)."""
+        return self.table.commit(merge_reports(reports, self.keys, current=self.table.current()))

@@ -2,13 +2,13 @@
 
 Jobs that write (reports, ledgers, streaming state) place their files under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), never on a
-machine-local temporary path.  Only when the session names no such folder, as
-in a local test session, is a private one created.
+machine-local temporary path.  Only a local session, as in tests, may go without such a
+folder: a private one is then created.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -46,27 +46,28 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a private one only if unset."""
+    """The session's shared checkpoint folder.
+
+    A session without one gets a private folder only where driver and executors share a
+    machine (a ``local`` master); on a cluster that is an error, as executors could not see
+    each other's files.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="barflow-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run's written tables, under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/barflow-work/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder for one run's written tables, under the checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/barflow-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
 # Largest driver-built table (rows) that joins broadcast; beyond it they shuffle.

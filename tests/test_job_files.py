@@ -1,6 +1,6 @@
 """The incremental job end to end over CSV objects in a folder: backfill, rerun, resume.
 
-The bars are the classic nine-bar example, one CSV object per bar, made up for the tests.
+The bars are the classic nine-bar example, one CSV object per bar.
 """
 
 from __future__ import annotations
