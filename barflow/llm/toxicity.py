@@ -43,8 +43,8 @@ THRESHOLD = 0.3
 # Labelled texts that the word beginnings are learned from: at most so many of each class.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 6_000
 SHORTEST, LONGEST = 4, 8
-BINS = 1 << 22
-CACHE_ENTRIES = 1_000_000
+BINS = 1 << 21
+CACHE_ENTRIES = 200_000
 
 DISGUISED = re.compile(r"[^\W\d_].*[\d@$!|+*._-]|[\d@$!|+].*[^\W\d_]|([^\W\d_])\1\1", re.DOTALL)
 SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ .*_-]{1,3}[^\W_](?![^\W_])){3,}")
@@ -150,6 +150,10 @@ class Reader:
             self.known[token] = found
         return found
 
+    def restored(self, text: str | None) -> list[str]:
+        """The words of a text, each read once."""
+        return [w for token in (text or "").lower().split() for w in self.word(token)[-1:]]
+
     def spaced(self, lowered: str) -> list[str]:
         """Words in spaced-out letters; as their edges are lost, any letter may begin one."""
         joined = [restore(re.sub(r"[ .*_-]", "", match[0]), self.costs)
@@ -174,7 +178,7 @@ def _bins(words: Iterable[str]) -> np.ndarray:
                     dtype=np.int64)
 
 
-def learn(toxic: list[list[str]], clean: list[list[str]]) -> dict[str, Evidence]:
+def learn(toxic: list[str], clean: list[str], reader: Reader) -> dict[str, Evidence]:
     """Word beginnings that tell toxic texts from clean ones, chosen to cover the toxic texts.
 
     Beginnings are first counted in bins, so memory doesn't grow with the vocabulary.  Then the
@@ -184,19 +188,21 @@ def learn(toxic: list[list[str]], clean: list[list[str]]) -> dict[str, Evidence]
     """
     if not toxic or not clean:
         return {}
-    texts, totals = np.zeros(BINS, np.int32), np.zeros((2, BINS), np.int64)
-    held = np.zeros(BINS, np.int64)  # words of the toxic texts that hold a beginning
-    for words in toxic:
+    texts, totals = np.zeros(BINS, np.int32), np.zeros((2, BINS), np.int32)
+    held = np.zeros(BINS, np.float32)  # words of the toxic texts that hold a beginning
+    clean_words = 1
+    for words in map(reader.restored, toxic):
         bins, times = np.unique(_bins(words), return_counts=True)
         texts[bins] += 1
         totals[0, bins] += times
         held[bins] += len(words)
-    for words in clean:
+    for words in map(reader.restored, clean):
         bins, times = np.unique(_bins(words), return_counts=True)
         totals[1, bins] += times
+        clean_words += len(words)
     least = 3 if len(toxic) >= 100 else 2
-    high = totals[0] / np.maximum(held, 1)
-    low = (totals[1] + 0.5) / max(1, sum(map(len, clean)))
+    high = np.divide(totals[0], np.maximum(held, 1), dtype=np.float32)
+    low = np.divide(totals[1] + np.float32(0.5), clean_words, dtype=np.float32)
     telling = (texts >= least) & (high >= 10 * low)
     evidence: dict[str, Evidence] = {}
 
@@ -206,16 +212,16 @@ def learn(toxic: list[list[str]], clean: list[list[str]]) -> dict[str, Evidence]
         for beginning, times in counts.items():
             if beginning not in evidence:
                 at = zlib.crc32(beginning.encode()) % BINS
-                evidence[beginning] = Evidence(math.log(high[at] / low[at]),
+                evidence[beginning] = Evidence(math.log(float(high[at]) / float(low[at])),
                                                float(high[at] - low[at]))
             if evidence[beginning].weigh(times, len(words)) > 1:
                 yield beginning
 
     covers, wrong = defaultdict(set), Counter()
-    for number, words in enumerate(toxic):
+    for number, words in enumerate(map(reader.restored, toxic)):
         for beginning in revealed(words):
             covers[beginning].add(number)
-    for words in clean:
+    for words in map(reader.restored, clean):
         wrong.update(b for b in revealed(words) if b in covers)
     share = len(toxic) / len(clean)
     against = {b: 10 * wrong[b] * share for b in covers}
@@ -283,13 +289,9 @@ def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         marked.where("label = 0").orderBy(*order).limit(CLEAN_SAMPLE))
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(drawn), "id").orderBy("id").select("text", "label").toPandas()
-    reader = Reader(costs)
-    words = [[w for token in (text or "").lower().split() for w in reader.word(token)[-1:]]
-             for text in texts["text"]]
-    toxic = [w for w, label in zip(words, texts["label"]) if label == 1]
-    clean = [w for w, label in zip(words, texts["label"]) if label == 0]
+    toxic, clean = (texts["text"][texts["label"] == label].tolist() for label in (1, 0))
     share = marked.agg(F.avg("label")).first()[0]
-    return Scorer(costs, learn(toxic, clean), min(max(share or 0.0, 0.01), 0.5))
+    return Scorer(costs, learn(toxic, clean, Reader(costs)), min(max(share or 0.0, 0.01), 0.5))
 
 
 def score(df: DataFrame, scorer: Scorer, id_col: str = "doc_id", text_col: str = "text",
