@@ -126,8 +126,10 @@ def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "row", "key", "source", "block",
         F.greatest(F.lit(0), F.col("block") * block_words - F.col("offset")).alias("first"),
         F.least("size", (F.col("block") + 1) * block_words - F.col("offset")).alias("last"))
+    # The planner sees the few sources that slots come from, not the slots' number: without the
+    # hint it would broadcast them.
     chosen = slots(targets, block_words).select(
-        F.col("source").alias("s"), F.col("block").alias("b"), "shard", "pass")
+        F.col("source").alias("s"), F.col("block").alias("b"), "shard", "pass").hint("merge")
     taken = pieces.join(chosen, F.col("source").eqNullSafe(F.col("s"))
                         & (F.col("block") == F.col("b"))).drop("s", "b", "block")
     return sizes, taken
