@@ -89,9 +89,13 @@ def test_differences_against_a_backfill_match_a_plain_comparison(spark, small):
         return a == b or (isinstance(a, float) and math.isclose(a, b, rel_tol=1e-12))
 
     want = {}
+    first = min(day for _, day in latest)
     for row in backfill:
         pub = latest.get((row[0], row[1]))
         if pub is None:
+            # Never published: all values count as changed.
+            if row[1] >= first:
+                want[(row[0], row[1])] = names
             continue
         changed = [n for n, x, y in zip(names, pub[4:], row[2:]) if not same(x, y)]
         if changed:
