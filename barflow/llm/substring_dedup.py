@@ -141,8 +141,9 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     branches = shared(settled.where("source_id = id"))
     wanted = branches.groupBy("key").agg(
         F.collect_set(F.struct("first", "windows")).alias("runs"))
-    windows = cut(keyed.join(wanted, "key").select("key", "id", "text", "runs").mapInPandas(
-        single, "key long, id long, digest binary, first int"))
+    # Not cut here: in one job with the removal, the texts are shuffled by key only once.
+    windows = keyed.join(wanted, "key").select("key", "id", "text", "runs").mapInPandas(
+        single, "key long, id long, digest binary, first int")
     whole = settled.where("source_id < id").select(
         "key", "first", (F.col("first") + F.col("windows") + window_words - 1).alias("last"),
         "source_id")
