@@ -4,13 +4,14 @@ The components of all vectors are cut into slices, and each slice gives every qu
 of partial scores.  A score is the sum of its partial scores, each taken above the least one
 that its list holds, so none is negative.
 
-1. Every list sends its highest entries.  The k-th highest sum of what a candidate has in
-   them is a safe cutoff: k candidates reach it.
-2. A candidate that stays below ``cutoff / slices`` in every list stays below the cutoff, so
-   the lists send only their entries from there on.
+1. Every list sends its highest entries with their scores.  The k-th highest of these is a
+   safe cutoff: k candidates reach it.
+2. A candidate that stays below its even share of the cutoff in every list stays below the
+   cutoff, so only list entries from there on are looked at.
 3. The candidates seen are scored in full.
 
-Vectors and queries meet in blocks of bounded size, and only list entries leave a block.
+Vectors and queries meet in blocks of bounded size, and of each query's candidates at most k
+leave a block, however many are alike.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from barflow.llm.common import cut, embeddings
 
-SLICES = 4
-VECTOR_BLOCK = 8192
+SLICES = 2
+VECTOR_BLOCK = 4096
 QUERY_BLOCK = 1024
 
 
@@ -50,24 +51,26 @@ def _blocks(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _scored(vectors: DataFrame, queries: DataFrame, schema: str,
-            entries: Callable[..., Iterator[tuple]]
+            entries: Callable[[pd.DataFrame, np.ndarray, list[np.ndarray]], Iterator[tuple]]
             ) -> DataFrame:
-    """Run ``entries`` on the query rows, vector ids, slice number and partial scores of every block pair."""
+    """Run ``entries`` on the query rows, vector ids and every slice's partial scores of each block pair."""
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        names = [column.split()[0] for column in schema.split(", ")]
+        none = pd.DataFrame(columns=names)
         if not len(left) or not len(right):
-            return pd.DataFrame(columns=names)
+            return none
         ids = left["id"].to_numpy()
-        parts = zip(np.array_split(np.stack(right["vector"]), SLICES, axis=1),
-                    np.array_split(np.stack(left["vector"]), SLICES, axis=1))
-        found = []
-        for number, (query_part, vector_part) in enumerate(parts):
-            partial = query_part @ vector_part.T
-            # A query is no candidate of its own.
-            partial[right["id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
-            found += [dict(zip(names, values)) for values in entries(right, ids, number, partial)]
-        return pd.concat([pd.DataFrame(x) for x in found] or [pd.DataFrame(columns=names)])
+        partials = [query_part @ vector_part.T for query_part, vector_part in zip(
+            np.array_split(np.stack(right["vector"]), SLICES, axis=1),
+            np.array_split(np.stack(left["vector"]), SLICES, axis=1))]
+        # A query is no candidate of its own.
+        own = right["id"].to_numpy()[:, None] == ids[None, :]
+        for partial in partials:
+            partial[own] = -np.inf
+        found = [pd.DataFrame(dict(zip(names, values)))
+                 for values in entries(right, ids, partials)]
+        return pd.concat(found) if found else none
 
     return vectors.groupBy("pair").cogroup(queries.groupBy("pair")).applyInPandas(run, schema)
 
@@ -89,43 +92,50 @@ def top_k(df: DataFrame, queries: DataFrame, k: int, id_col: str = "id",
         F.max("vector").alias("vector")))
     vectors, wanted = _blocks(once, asked)
 
-    def highest(rows, ids, number, partial):
-        keep = min(k, partial.shape[1])
-        at = np.argpartition(-partial, keep - 1, axis=1)[:, :keep]
-        score = np.take_along_axis(partial, at, axis=1)
-        least = np.where(np.isinf(partial), np.inf, partial).min(axis=1)
-        fine = ~np.isinf(score)
-        query = np.broadcast_to(rows["id"].to_numpy()[:, None], at.shape)
-        floor = np.broadcast_to(least[:, None], at.shape)
-        yield query[fine], ids[at][fine], number, score[fine], floor[fine]
+    def highest(rows, ids, partials):
+        keep = min(k, len(ids))
+        for number, partial in enumerate(partials):
+            at = np.argpartition(partial, len(ids) - keep, axis=1)[:, len(ids) - keep:]
+            score = sum(np.take_along_axis(other, at, axis=1) for other in partials)
+            least = np.where(np.isinf(partial), np.inf, partial).min(axis=1)
+            fine = ~np.isinf(score)
+            query = np.broadcast_to(rows["id"].to_numpy()[:, None], at.shape)
+            floor = np.broadcast_to(least[:, None], at.shape)
+            yield query[fine], ids[at][fine], number, score[fine], floor[fine]
 
     lists = cut(_scored(vectors, wanted, "query_id long, id long, slice int, score double, "
                                          "least double", highest))
-    floors = lists.groupBy("query_id", "slice").agg(F.min("least").alias("least"))
-    # The k-th highest sum over the lists; without k candidates nothing can be ruled out.
-    sums = lists.join(floors.withColumnRenamed("least", "floor"), ["query_id", "slice"]).groupBy(
-        "query_id", "id").agg(F.sum(F.col("score") - F.col("floor")).alias("reached"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("reached"))
-    cutoff = sums.withColumn("n", F.row_number().over(order)).where(F.col("n") == k).select(
-        "query_id", "reached")
-    limits = floors.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct(
-        "slice", "least"))).alias("floors")).join(cutoff, "query_id", "left").select(
-        F.col("query_id").alias("id"), F.transform("floors", lambda f: f["least"] + F.coalesce(
-            F.col("reached") / SLICES, F.lit(0.0))).alias("limits"))
-
-    def sufficient(rows, ids, number, partial):
-        limit = np.array([limits[number] for limits in rows["limits"]])
-        # Sums of shares are rounded; the margin keeps an entry that equals the limit.
-        query, vector = np.nonzero(partial >= limit[:, None] - 1e-6 * (1 + np.abs(limit[:, None])))
-        yield rows["id"].to_numpy()[query], ids[vector]
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"))
+    # Without k candidates nothing can be ruled out.
+    cutoff = lists.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn(
+        "n", F.row_number().over(order)).where(F.col("n") <= k).groupBy("query_id").agg(
+        F.when(F.count("*") == k, F.min("score")).alias("cutoff"))
+    floors = lists.groupBy("query_id", "slice").agg(F.min("least").alias("least")).groupBy(
+        "query_id").agg(F.sort_array(F.collect_list(F.struct("slice", "least"))).alias("floors"))
+    lowest = F.aggregate("floors", F.lit(0.0), lambda total, f: total + f["least"])
+    share = F.coalesce((F.col("cutoff") - lowest) / SLICES, F.lit(0.0))
+    limits = floors.join(cutoff, "query_id").select(
+        F.col("query_id").alias("id"),
+        F.transform("floors", lambda f: f["least"] + share).alias("limits"))
+
+    def sufficient(rows, ids, partials):
+        limits = np.stack(rows["limits"])
+        # Shares of the cutoff are rounded; the margin keeps an entry that equals its limit.
+        limits -= 1e-6 * (1 + np.abs(limits))
+        seen = np.zeros(partials[0].shape, dtype=bool)
+        for number, partial in enumerate(partials):
+            seen |= partial >= limits[:, number, None]
+        query, vector = np.nonzero(seen)
+        score = sum(partial[query, vector] for partial in partials)
+        best = np.lexsort((ids[vector], -score, query))
+        query, vector, score = query[best], vector[best], score[best]
+        # Candidates of a query that k others of the block outrank can't be among its k best.
+        leading = np.arange(len(query)) - np.searchsorted(query, query) < k
+        yield (rows["id"].to_numpy()[query[leading]], ids[vector[leading]],
+               score[leading].astype(np.int64))
 
     vectors, wanted = _blocks(once, asked.join(limits, "id"))
-    seen = _scored(vectors, wanted, "query_id long, id long", sufficient).distinct()
-    full = seen.join(once, "id").join(
-        asked.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id")
-    scored = full.select("query_id", "id", F.aggregate(
-        F.zip_with("vector", "query", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        .cast("long").alias("score"))
+    scored = _scored(vectors, wanted, "query_id long, id long, score long", sufficient)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return scored.withColumn("rank", F.row_number().over(best)).where(
         F.col("rank") <= k).select("query_id", "rank", "id", "score")
