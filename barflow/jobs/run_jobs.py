@@ -26,6 +26,7 @@ from barflow.plans.replay import (
     RUN,
     CumulativeReport,
     ScheduledRun,
+    merge_actions,
     merge_reports,
     replay_schedule,
     report_differences,
@@ -150,6 +151,15 @@ def restart_after_failed_load(spark: SparkSession, folder: str) -> DataFrame:
 RESTART_AFTER_FAILED_LOAD_SQL = INCREMENTAL_JOB_SQL
 
 
+def ledger_after_two_runs(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The ledger below ``root`` after two runs for successive days, the second planned from what the first recorded."""
+    config = JobConfig(first_extract_date=FIRST_DATE)
+    source = _source(spark, folder)
+    run_incremental(spark, source, root, config, RESUME_AS_OF, RUN_TIME)
+    run_incremental(spark, source, root, config, AS_OF, RERUN_TIME)
+    return Ledger(spark, f"{root}/{LEDGER_FILE}").read()
+
+
 def resume_cutoff_report(spark: SparkSession, folder: str) -> DataFrame:
     """A run reporting from its resume day, not from the configured first date."""
     root = _seeded_root(spark, folder, "resume-cutoff")
@@ -219,15 +229,39 @@ def replay_job_runs(spark: SparkSession, folder: str) -> DataFrame:
     return rows.drop("started_at")
 
 
-def cumulative_report_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """One cumulative report of every replayed run's rows, merged by (ISIN, Date) run by run."""
+def _cumulative_report(spark: SparkSession, folder: str) -> CumulativeReport:
+    """The stored report of the replayed runs, merged run by run."""
     rows, root = replay_runs(spark, folder)
     stored = CumulativeReport(spark, f"{root}/cumulative_report")
     runs = rows.select("started_at", "run_id").distinct().orderBy("started_at", "run_id").collect()
-    merged = rows
     for run in runs:
-        merged = stored.merge(rows.where(F.col("run_id") == run["run_id"]))
-    return merged.drop("started_at")
+        stored.merge(rows.where(F.col("run_id") == run["run_id"]))
+    if not runs:
+        stored.merge(rows)
+    return stored
+
+
+def cumulative_report_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One cumulative report of every replayed run's rows, merged by (ISIN, Date) run by run."""
+    return _cumulative_report(spark, folder).table.current().drop("started_at")
+
+
+def merge_backfill(stored: CumulativeReport, report: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Merge a backfill's report into a stored cumulative report, and tell what that did to each row."""
+    before = stored.table.current()
+    last = before.agg(F.max("run_id")).first()[0] or 0
+    after = stored.merge(report.select(
+        F.lit(last + 1).cast("bigint").alias("run_id"),
+        F.lit(run_ts).cast("timestamp_ntz").alias("started_at"), "*"))
+    return merge_actions(before, after, REPORT_COLUMNS.ordered[2:])
+
+
+def cumulative_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The replayed runs' cumulative report after a full backfill was merged into it.
+
+    The backfill fills gaps and puts outdated rows right; ``merge_action`` tells which.
+    """
+    return merge_backfill(_cumulative_report(spark, folder), backfill_job(spark, folder), RUN_TIME)
 
 
 def report_revisions(spark: SparkSession, folder: str) -> DataFrame:

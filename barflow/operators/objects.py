@@ -92,3 +92,10 @@ def redelivered_objects(listing: DataFrame, bars: DataFrame, key_col: str = "sou
         F.count(F.lit(1)).alias("_n"),
     )
     return groups.where(F.col("_n") >= 2).drop("_n")
+
+
+def redelivered_copies(listing: DataFrame, bars: DataFrame, key_col: str = "source_key") -> DataFrame:
+    """Keys of objects that repeat the content of an earlier landed one (of equal ones, the least key's)."""
+    holding = listing.join(_bar_keys(bars, key_col), KEY, "left_semi")
+    first = holding.groupBy("etag").agg(F.min(F.struct("last_modified", KEY))[KEY].alias("_first"))
+    return holding.join(first, "etag").where(F.col(KEY) != F.col("_first")).select(KEY)

@@ -194,6 +194,20 @@ def report_differences(published: DataFrame, backfill: DataFrame, value_cols: li
     return out.where(F.size("changed_columns") > 0)
 
 
+def merge_actions(before: DataFrame, after: DataFrame, value_cols: list[str],
+                  keys=("ISIN", "Date")) -> DataFrame:
+    """The rows of a merged report, each with what the merge did to it, as ``merge_action``.
+
+    ``added`` if ``before`` lacks the key, ``changed`` if any of ``value_cols`` differs (null
+    equals null), else ``unchanged``.
+    """
+    old = before.select(*keys, F.struct(*value_cols).alias("_old"))
+    action = F.when(F.col("_old").isNull(), "added").when(
+        F.col("_old").eqNullSafe(F.struct(*value_cols)), "unchanged").otherwise("changed")
+    return after.join(old, list(keys), "left").select(*keys, *value_cols,
+                                                      action.alias("merge_action"))
+
+
 class CumulativeReport:
     """A stored report of all runs so far, one row per key, the latest run's.
 

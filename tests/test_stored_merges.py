@@ -112,3 +112,16 @@ def test_a_cluster_session_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.checkpoint_dir(Session())
+
+
+def test_backfill_puts_the_cumulative_report_right(spark, small):
+    stored = run_jobs._cumulative_report(spark, small)
+    backfill = run_jobs.backfill_job(spark, small).cache()
+    keys = [tuple(r) for r in stored.table.current().select("ISIN", "Date").collect()]
+    first = run_jobs.merge_backfill(stored, backfill, run_jobs.RUN_TIME).collect()
+    assert {r["merge_action"] for r in first} == {"added", "changed", "unchanged"}
+    assert all((r["merge_action"] == "added") == ((r["ISIN"], r["Date"]) not in keys) for r in first)
+    want = {tuple(r) for r in backfill.collect()}
+    assert want <= {tuple(r)[:-1] for r in first}
+    again = run_jobs.merge_backfill(stored, backfill, run_jobs.RERUN_TIME)
+    assert {r[0] for r in again.select("merge_action").distinct().collect()} == {"unchanged"}
