@@ -83,9 +83,11 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     ).withColumn("shards", F.ceil(F.sum("target").over(Window.rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)) / SHARD_WORDS)).where("slots > 0")
     # Long runs of slots are dealt out before they are written out one by one.
+    # With a stated number of partitions they stay apart, though the runs themselves are tiny.
     chunk = 10_000
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = counted.withColumn("run", F.explode(F.expr(f"sequence(0L, (slots - 1) div {chunk})"))
-                              ).repartition("source", "run")
+                              ).repartition(tasks, "source", "run")
     each = runs.withColumn("slot", F.explode(F.expr(
         f"sequence(run * {chunk}, least(slots, (run + 1) * {chunk}) - 1)")))
     wide = "decimal(20, 0)"
@@ -114,7 +116,8 @@ def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     own.  An empty table gives empty results.
     """
     rows = cut(df.select(
-        F.monotonically_increasing_id().alias("row"), row_key(id_col, text_col).alias("key"), F.col(id_col).cast("long").alias("id"),
+        F.monotonically_increasing_id().alias("row"), row_key(id_col, text_col).alias("key"),
+        F.col(id_col).cast("long").alias("id"),
         F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0))
         .cast("long").alias("size")))
