@@ -16,7 +16,7 @@ import heapq
 import math
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.common import ROW, documents
+from barflow.llm.common import ROW, cut, documents
 from barflow.tables import load
 
 # Letters that digits and signs stand for.
@@ -42,6 +42,8 @@ OTHER_LETTER = SYMBOLS - 1
 THRESHOLD = 0.3
 # Labelled texts that the word beginnings are learned from: at most so many of each class.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 6_000
+# Toxic texts that a word beginning must occur in to count.
+LEAST_TEXTS = 2
 SHORTEST, LONGEST = 4, 8
 BINS = 1 << 21
 CACHE_ENTRIES = 200_000
@@ -178,70 +180,103 @@ def _bins(words: Iterable[str]) -> np.ndarray:
                     dtype=np.int64)
 
 
-def learn(toxic: list[str], clean: list[str], reader: Reader) -> dict[str, Evidence]:
+def _count_bins(sample: DataFrame, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bins of word beginnings that are ten times as frequent in toxic texts, in order, with their
+    rates among the words of the toxic texts that hold them and among all words of clean texts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = Reader(costs)
+        totals = np.zeros((4, BINS + 1), dtype=np.int64)
+        texts, toxic, held, clean = totals
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"]):
+                words = reader.restored(text)
+                bins, times = np.unique(_bins(words), return_counts=True)
+                if label:
+                    texts[bins] += 1
+                    toxic[bins] += times
+                    held[bins] += len(words)
+                else:
+                    clean[bins] += times
+                    clean[BINS] += len(words)
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pd.DataFrame({"bin": seen, "texts": texts[seen], "toxic": toxic[seen],
+                            "held": held[seen], "clean": clean[seen]})
+
+    counts = cut(sample.mapInPandas(
+        count, "bin long, texts long, toxic long, held long, clean long").groupBy("bin").agg(
+        *[F.sum(name).alias(name) for name in ("texts", "toxic", "held", "clean")]))
+    clean_words = 1 + sum(r["clean"] for r in counts.where(F.col("bin") == BINS).collect())
+    high, low = F.col("toxic") / F.col("held"), (F.col("clean") + 0.5) / clean_words
+    telling = counts.where((F.col("bin") < BINS) & (F.col("texts") >= LEAST_TEXTS)
+                           & (high >= 10 * low)).select(
+        "bin", high.alias("high"), low.alias("low")).toPandas().sort_values("bin")
+    return tuple(telling[name].to_numpy() for name in ("bin", "high", "low"))
+
+
+def learn(sample: DataFrame, costs: np.ndarray) -> dict[str, Evidence]:
     """Word beginnings that tell toxic texts from clean ones, chosen to cover the toxic texts.
 
+    ``sample`` has the columns ``text`` and ``label`` (1 toxic, 0 clean).  Its texts are read where
+    they lie; the driver sees only which texts a telling beginning reveals.
+
     Beginnings are first counted in bins, so memory doesn't grow with the vocabulary.  Then the
     one that reveals most texts not yet covered is taken, again and again, each clean text that
     it would reveal counting against it.  Beginnings that many toxic texts share and hardly any
     clean one are all taken, for texts that hold only one of them.
     """
-    if not toxic or not clean:
+    sample = cut(sample.select(F.monotonically_increasing_id().alias("number"), "text", "label"))
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return {}
+    bins, high, low = _count_bins(sample, costs)
+    if not len(bins):
         return {}
-    texts, totals = np.zeros(BINS, np.int32), np.zeros((2, BINS), np.int32)
-    held = np.zeros(BINS, np.float32)  # words of the toxic texts that hold a beginning
-    clean_words = 1
-    for words in map(reader.restored, toxic):
-        bins, times = np.unique(_bins(words), return_counts=True)
-        texts[bins] += 1
-        totals[0, bins] += times
-        held[bins] += len(words)
-    for words in map(reader.restored, clean):
-        bins, times = np.unique(_bins(words), return_counts=True)
-        totals[1, bins] += times
-        clean_words += len(words)
-    least = 3 if len(toxic) >= 100 else 2
-    high = np.divide(totals[0], np.maximum(held, 1), dtype=np.float32)
-    low = np.divide(totals[1] + np.float32(0.5), clean_words, dtype=np.float32)
-    telling = (texts >= least) & (high >= 10 * low)
-    evidence: dict[str, Evidence] = {}
-
-    def revealed(words: list[str]) -> Iterator[str]:
-        counts = Counter(b for w in words for b in beginnings(w)
-                         if telling[zlib.crc32(b.encode()) % BINS])
-        for beginning, times in counts.items():
-            if beginning not in evidence:
-                at = zlib.crc32(beginning.encode()) % BINS
-                evidence[beginning] = Evidence(math.log(float(high[at]) / float(low[at])),
-                                               float(high[at] - low[at]))
-            if evidence[beginning].weigh(times, len(words)) > 1:
-                yield beginning
-
-    covers, wrong = defaultdict(set), Counter()
-    for number, words in enumerate(map(reader.restored, toxic)):
-        for beginning in revealed(words):
-            covers[beginning].add(number)
-    for words in map(reader.restored, clean):
-        wrong.update(b for b in revealed(words) if b in covers)
-    share = len(toxic) / len(clean)
-    against = {b: 10 * wrong[b] * share for b in covers}
-    queue = [(against[b] - len(found), len(b), b) for b, found in covers.items()
-             if against[b] <= 0.5 * len(found)]
+    rates = sample.sparkSession.sparkContext.broadcast((bins, high, low))
+
+    def evidence(beginning: str) -> Evidence | None:
+        bins, high, low = rates.value
+        wanted = zlib.crc32(beginning.encode()) % BINS
+        at = int(np.searchsorted(bins, wanted))
+        if at == len(bins) or bins[at] != wanted:
+            return None
+        return Evidence(math.log(high[at] / low[at]), float(high[at] - low[at]))
+
+    def reveal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = Reader(costs)
+        for batch in batches:
+            out = []
+            for number, text, label in zip(batch["number"], batch["text"], batch["label"]):
+                words = reader.restored(text)
+                for beginning, times in Counter(b for w in words for b in beginnings(w)).items():
+                    found = evidence(beginning)
+                    if found and found.weigh(times, len(words)) > 1:
+                        out.append((number, label, beginning))
+            yield pd.DataFrame(out, columns=["number", "label", "beginning"])
+
+    against = 10 * sizes[1] / sizes[0] * F.count(F.when(F.col("label") == 0, 1))
+    revealed = sample.mapInPandas(reveal, "number long, label int, beginning string").groupBy(
+        "beginning").agg(F.collect_list(F.when(F.col("label") == 1, F.col("number"))).alias("texts"),
+                         against.alias("against")).where(
+        (F.size("texts") >= LEAST_TEXTS) & (F.col("against") <= 0.5 * F.size("texts"))).collect()
+    covers = {r["beginning"]: set(r["texts"]) for r in revealed}
+    wrong = {r["beginning"]: r["against"] for r in revealed}
+    queue = [(wrong[b] - len(found), len(b), b) for b, found in covers.items()]
     heapq.heapify(queue)
-    left = set(range(len(toxic)))
-    chosen = {b: evidence[b] for b, found in covers.items()
-              if len(found) >= max(5, 0.1 * len(toxic)) and against[b] <= 0.1 * len(found)}
+    left = set().union(*covers.values())
+    chosen = {b for b, found in covers.items()
+              if len(found) >= max(5, 0.1 * sizes[1]) and wrong[b] <= 0.1 * len(found)}
     while queue:
         count, size, beginning = heapq.heappop(queue)
         now = len(covers[beginning] & left)
-        if now < least:
+        if now < LEAST_TEXTS:
             continue
-        if against[beginning] - now > count:
-            heapq.heappush(queue, (against[beginning] - now, size, beginning))
+        if wrong[beginning] - now > count:
+            heapq.heappush(queue, (wrong[beginning] - now, size, beginning))
             continue
-        chosen[beginning] = evidence[beginning]
+        chosen.add(beginning)
         left -= covers[beginning]
-    return chosen
+    return {b: evidence(b) for b in chosen}
 
 
 class Scorer:
@@ -287,11 +322,10 @@ def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     order = F.xxhash64("id"), F.col("id")
     drawn = marked.where("label = 1").orderBy(*order).limit(TOXIC_SAMPLE).union(
         marked.where("label = 0").orderBy(*order).limit(CLEAN_SAMPLE))
-    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(drawn), "id").orderBy("id").select("text", "label").toPandas()
-    toxic, clean = (texts["text"][texts["label"] == label].tolist() for label in (1, 0))
+    sample = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        F.broadcast(drawn), "id").select("text", F.col("label").cast("int").alias("label"))
     share = marked.agg(F.avg("label")).first()[0]
-    return Scorer(costs, learn(toxic, clean, Reader(costs)), min(max(share or 0.0, 0.01), 0.5))
+    return Scorer(costs, learn(sample, costs), min(max(share or 0.0, 0.01), 0.5))
 
 
 def score(df: DataFrame, scorer: Scorer, id_col: str = "doc_id", text_col: str = "text",
