@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from barflow.jobs import analytics, audits, io_jobs, ledger_jobs, market, run_jobs, streaming_jobs
+from barflow.jobs import (analytics, arrival_jobs, audits, io_jobs, ledger_jobs, market, run_jobs,
+                          streaming_jobs)
 from tests.compare import assert_same
 
 
 def _cases():
     out = []
-    for module in (audits, analytics, market, ledger_jobs, io_jobs, run_jobs, streaming_jobs):
+    for module in (audits, analytics, market, ledger_jobs, io_jobs, run_jobs, arrival_jobs,
+                   streaming_jobs):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[:-4].lower()
