@@ -3,7 +3,8 @@
 Sentences are normalised to lower-case words and looked up among known licence sentences.
 What a text holds of them, in order, is a sequence of identifiers, and each licence has rules:
 sequences that state it.  Texts are split both at line ends and across them, so wrapped
-notices are found as well as one-line ones.
+notices are found as well as one-line ones.  A line without words and a copyright line end a
+sentence in either split, as notices stand below headings that have no full stop.
 """
 
 from __future__ import annotations
@@ -49,6 +50,10 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this "
                   "list of conditions and the following disclaimer in the documentation and/or "
                   "other materials provided with the distribution",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must "
+                       "display the following acknowledgement",
+    "bsd-endorse": "may be used to endorse or promote products derived from this software without "
+                   "specific prior written permission",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
@@ -61,14 +66,28 @@ RULES = [
     ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "gpl-2-later"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]), ("CC-BY-4.0", ["cc-by-4"]), ("CC-BY-4.0", ["cc-by-4-this"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]), ("BSD-2-Clause", ["bsd-use", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-4-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse"]),
     ("MPL-2.0", ["mpl-2"]),
 ]
 
 # Every rule has a sentence with one of these words; texts without any are not split.
-TRIGGERS = "(?i)licen[sc]ed?|permi(?:tted|ssion)|copyright|redistribut|free software"
+TRIGGERS = "(?i)licen[sc]ed?|permi(?:tted|ssion)|copyright|redistribut|free software" \
+           "|advertising materials"
 LINE_END = r"\r\n|[\r\n]"
-# A full stop or colon ends a sentence before white space or the end, a semicolon anywhere.
-SENTENCE_END = r"[.:!?]+(?=\s|$)|;|\*/"
+# A full stop or colon ends a sentence before white space or the end, a semicolon anywhere; the
+# full stop of "v. 2.0" doesn't.
+SENTENCE_END = r"(?!(?<=\b[vV])\.\s+\d)[.:!?]+(?=\s|$)|;|\*/"
+# A line without words, such as a blank one or a lone comment sign, with the line ends around it.
+EMPTY_LINE = r"(?>\r\n|[\r\n])[^\p{L}\p{N}\r\n]*+(?:\r\n|[\r\n])"
+# A line that only names a year and holders, whose initials and addresses may have full stops.
+COPYRIGHT_LINE = (r"(?im)^([^\w\r\n]*+copyright\W+(?:c\W+)?\d{4}"
+                  r"(?:[^.:;!?\r\n]|(?<=\b\p{L})\.|[.:](?=\S)){0,300}+)$")
+# Conditions that name a holder or are told apart by their first words, however they are wrapped.
+CONDITIONS = {
+    "bsd-advertising": r"(?i)\ball\W+advertising\W+materials\W+mentioning\b",
+    "bsd-endorse": r"(?i)\bmay\W+(?:not\W+)?be\W+used\W+to\W+endorse\W+or\W+promote\b",
+}
 
 
 def normalised(sentence: Column) -> Column:
@@ -93,6 +112,22 @@ def _sequence(text: Column) -> Column:
     return F.filter(parts, lambda name: name.isNotNull())
 
 
+def _marked(text: Column) -> Column:
+    """``text`` with each of the ``CONDITIONS`` and copyright lines as sentences of their own."""
+    for name, words in CONDITIONS.items():
+        text = F.regexp_replace(text, words, f". {SENTENCES[name]}. ")
+    return F.regexp_replace(text, COPYRIGHT_LINE, "$1. ")
+
+
+def _states(sequence: Column, names: list[str]) -> Column:
+    """Whether ``sequence`` holds ``names`` other than as the beginning of a longer rule."""
+    size = len(names)
+    longer = [rule[size] for _, rule in RULES if len(rule) > size and rule[:size] == names]
+    if not longer:
+        return sequence.contains(f",{','.join(names)},")
+    return sequence.rlike(f",{','.join(names)},(?!(?:{'|'.join(longer)}),)")
+
+
 def find_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, licenses, sentences)`` per row: the licences stated, and the sentences known.
 
@@ -101,16 +136,17 @@ def find_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     nothing.  Repeated rows each return a row; an empty table gives an empty result.
     """
     text = F.col(text_col)
-    by_line = _sequence(F.regexp_replace(text, LINE_END, ". "))
-    wrapped = _sequence(F.regexp_replace(text, r"[\s#*/]*(?:\r\n|[\r\n])[\s#*/]*", " "))
+    marked = _marked(text)
+    by_line = _sequence(F.regexp_replace(marked, LINE_END, ". "))
+    wrapped = _sequence(F.regexp_replace(F.regexp_replace(marked, EMPTY_LINE, ". "), LINE_END, " "))
     none = F.expr("cast(array() as array<string>)")
     split = df.select(F.col(id_col).cast("long").alias("id"), F.when(
         text.rlike(TRIGGERS), F.array(by_line, wrapped)).otherwise(F.array(none, none))
         .alias("found"))
     lines = [F.concat(F.lit(","), F.array_join(F.get("found", F.lit(i)), ","), F.lit(","))
              for i in (0, 1)]
-    stated = [F.when(lines[0].contains(rule) | lines[1].contains(rule), F.lit(name))
-              for name, names in RULES for rule in [f",{','.join(names)},"]]
+    stated = [F.when(_states(lines[0], names) | _states(lines[1], names), F.lit(name))
+              for name, names in RULES]
     longer = F.size(F.get("found", F.lit(1))) > F.size(F.get("found", F.lit(0)))
     return split.select("id", F.array_sort(F.array_distinct(F.array_compact(F.array(*stated))))
                         .alias("licenses"),

@@ -33,6 +33,80 @@ CASES = {
 }
 
 
+# Licences and notices as they are published, under headings made up for the test.
+PUBLISHED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+""",
+}
+PUBLISHED["BSD-3-Clause"] = PUBLISHED["BSD-2-Clause"] + """
+3. Neither the name of Example Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+PUBLISHED["BSD-4-Clause"] = PUBLISHED["BSD-2-Clause"] + """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+     This product includes software developed by the Example project.
+
+4. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+
+
+def test_published_layouts(spark):
+    texts, names = {}, {}
+    for name, notice in PUBLISHED.items():
+        headed = f"The title\n\nCopyright (c) 2020 J. Doe\n\n{notice}\nTHE SOFTWARE IS PROVIDED"
+        for text in (headed, headed.replace("\n", "\r\n"), headed.replace("Doe\n\n", "Doe\n"),
+                     re.sub("(?m)^", "# ", headed), f"/*\n{re.sub('(?m)^', ' * ', headed)}\n */\n",
+                     headed.replace("\n\n", "\0").replace("\n", " ").replace("\0", "\n\n")):
+            names[len(texts)] = [name]
+            texts[len(texts)] = text
+    names[len(texts)] = ["BSD-2-Clause", "BSD-3-Clause"]
+    texts[len(texts)] = PUBLISHED["BSD-2-Clause"] + "\n" + PUBLISHED["BSD-3-Clause"]
+    got = licenses.find_licenses(documents(spark, texts)).collect()
+    assert {r["id"]: r["licenses"] for r in got} == names
+
+
 def test_notices(spark):
     texts = {i: t for i, (t, _) in CASES.items()} | odd_texts()
     got = {r["id"]: r["licenses"] for r in licenses.find_licenses(documents(spark, texts)).collect()}
