@@ -1,15 +1,15 @@
 """Deletion of runs of lines that occur earlier in the corpus.
 
-Every line has an id, and a document is a sequence of line ids.  Suffixes of these
-sequences are named by prefix doubling: the name of a suffix's first 2k lines is made of
-the names of its first k lines and of the k lines after them.  Suffixes with equal names
-form an interval of the suffix array whose longest common prefix spans those lines at
-least.  An interval's first suffix in document order is the original, the lines that it
-shares with the others are deleted there.  A run that repeats as a whole is covered by its
-overlapping prefixes, so maximal runs go entirely.
-
-Doubling stops once a prefix is sure to hold enough characters: longer prefixes add no
-deletion, as the shorter ones inside them are repeated too.
+Every line has an id, and a document is a sequence of line ids.  Sums of characters over
+1, 2, 4, ... lines from each line on are made by prefix doubling.  From them follows, for
+each line, the shortest run that starts there and the shortest that ends there and holds
+enough characters.  Runs are named by their lines; those with equal names share that prefix
+of their suffixes.  The first in document order is the original, the others are deleted.
+
+These runs cover every repeated run that holds enough, whatever its number of lines: from
+its start the shortest run lies inside it, and any line beyond that one ends a shortest run
+that lies inside it too.  What lies inside a repeated run is repeated, so maximal runs go
+entirely, and nothing else goes.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ MIN_CHARS = 40
 
 
 def line_runs(df: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """``(name, key, id, line, lines)``: prefixes of 1, 2, 4, ... lines that hold
-    ``min_chars`` characters (a line end counts as one), less those with a half at either end
-    that holds as many."""
+    """``(name, key, id, line, lines)``: for each line the shortest runs that start and that end
+    with it and hold ``min_chars`` characters (a line end counts as one), each run once."""
     levels = math.ceil(math.log2(min_chars)) if min_chars > 1 else 0
     rows = df.select(
         row_key(id_col, text_col).alias("key"), F.col(id_col).cast("long").alias("id"),
@@ -36,21 +35,35 @@ def line_runs(df: DataFrame, id_col: str, text_col: str, min_chars: int) -> Data
         "key", "id",
         F.transform("text_lines", lambda x: F.xxhash64(x)).alias("n0"),
         F.transform("text_lines", lambda x: F.length(x) + 1).alias("c0"))
-    found = []
-    for level in range(levels + 1):
-        width, half = 1 << level, (1 << level) >> 1
-        if level:
-            shifted = f"slice(n{level - 1}, 1, greatest(size(n{level - 1}) - {half}, 0))"
-            rows = rows.withColumn(f"n{level}", F.expr(
-                f"transform({shifted}, (x, i) -> xxhash64({level}, x, n{level - 1}[i + {half}]))"
-            )).withColumn(f"c{level}", F.expr(
-                f"transform({shifted}, (x, i) -> c{level - 1}[i] + c{level - 1}[i + {half}])"))
-        least = (f"c{level - 1}[i] < {min_chars} or c{level - 1}[i + {half}] < {min_chars}"
-                 if level else "true")
-        found.append(f"filter(transform(n{level}, (x, i) -> if(c{level}[i] >= {min_chars} and "
-                     f"({least}), struct(x as name, i as line, {width} as lines), null)), "
-                     "x -> x is not null)")
-    return rows.select("key", "id", F.inline(F.expr(f"concat({', '.join(found)})")))
+    for level in range(1, levels):
+        half = (1 << level) >> 1
+        for kind, both in (("n", f"xxhash64({level}, x, n{level - 1}[i + {half}])"),
+                           ("c", f"x + c{level - 1}[i + {half}]")):
+            last = f"{kind}{level - 1}"
+            rows = rows.withColumn(f"{kind}{level}", F.expr(
+                f"transform(slice({last}, 1, greatest(size({last}) - {half}, 0)), "
+                f"(x, i) -> {both})"))
+    # The most lines that don't hold enough yet, longest widths first: ``at`` is the next line
+    # in reading order or against it, ``chars`` and ``name`` stand for the lines passed.
+    rows = rows.withColumn("ahead", F.expr(
+        "transform(n0, (x, i) -> struct(i as at, 0 as chars, 0L as name))")).withColumn(
+        "back", F.col("ahead"))
+    for level in reversed(range(levels)):
+        width = 1 << level
+        for side, first, then in (("ahead", "s.at", f"s.at + {width}"),
+                                  ("back", f"s.at - {width - 1}", f"s.at - {width}")):
+            rows = rows.withColumn(side, F.expr(
+                f"transform({side}, s -> if(s.chars + get(c{level}, {first}) < {min_chars}, "
+                f"struct({then} as at, s.chars + get(c{level}, {first}) as chars, "
+                f"xxhash64(s.name, get(n{level}, {first})) as name), s))"))
+    name = "xxhash64({}, s.name, get(n0, s.at)) as name"
+    ahead = (f"transform(ahead, (s, i) -> if(s.at < size(n0), struct({name.format(0)}, "
+             "i as line, s.at - i + 1 as lines), null))")
+    # A run that is the shortest from its start too is listed there.
+    back = (f"transform(back, (s, i) -> if(s.at >= 0 and s.chars + get(c0, s.at) - c0[i] >= "
+            f"{min_chars}, struct({name.format(1)}, s.at as line, i - s.at + 1 as lines), null))")
+    return rows.select("key", "id", F.inline(F.expr(
+        f"filter(concat({ahead}, {back}), x -> x is not null)")))
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,8 +83,7 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
                         min_chars: int = MIN_CHARS) -> DataFrame:
     """``df`` with texts that have lost the lines of runs that occur earlier.
 
-    A run is one line or several in a row that hold ``min_chars`` characters together; to
-    be found, a run of short lines needs a part of 1, 2, 4, ... lines that holds as many.
+    A run is any number of lines in a row that hold ``min_chars`` characters together.
     Earlier means a smaller id, rows without id first, or an earlier line of the same
     text.  All rows stay; a text that only repeats others becomes empty.  Null texts stay
     null.  Rows repeated exactly count as one document given twice and keep equal texts.

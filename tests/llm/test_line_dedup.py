@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from barflow.llm import line_dedup
@@ -14,7 +16,7 @@ def plain(texts: dict, least: int):
     first: dict = {}
     gone = {i: set() for i in lines}
     for i in sorted(lines):
-        for width in (1, 2, 4, 8, 16, 32, 64):
+        for width in range(1, len(lines[i]) + 1):
             for at in range(len(lines[i]) - width + 1):
                 block = tuple(lines[i][at:at + width])
                 if sum(len(x) + 1 for x in block) >= least:
@@ -42,6 +44,28 @@ def test_runs(spark, least):
     check(documents(spark, texts), texts, least)
 
 
+def test_runs_of_every_number_of_lines(spark):
+    for size in (3, 18):
+        menu = [f"{k} {'dish'.ljust(size, '.')}" for k in range(16)]
+        texts = {0: "\n".join(menu)}
+        for lines in range(2, 16):
+            texts[lines] = f"{lines} before\n" + "\n".join(menu[:lines]) + f"\n{lines} after"
+        check(documents(spark, texts), texts)
+    long = "a line that is long enough on its own to count"
+    texts = {1: f"{long}\nb\nc\n{long}!", 2: f"x\n{long}\nb\nc\ny", 3: f"z\nb\nc\n{long}!\nb"}
+    check(documents(spark, texts), texts)
+    kept = line_dedup.drop_repeated_lines(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {1: texts[1], 2: "x\ny", 3: "z\nb"}
+
+
+def test_random_runs(spark):
+    draw = random.Random(5)
+    texts = {i: "\n".join(draw.choice(["", "a", "bcd", "efghijk", "l" * 15])
+                          for _ in range(draw.randrange(40))) for i in range(40)}
+    for least in (3, 16, 33):
+        check(documents(spark, texts), texts, least)
+
+
 def test_odd_texts_and_stored_documents(spark, small):
     texts = odd_texts()
     check(documents(spark, texts), texts)
