@@ -2,8 +2,9 @@
 
 Reference vectors, the pivots, are drawn from the table.  Each vector is described by its
 nearest pivots, in order, and filed in the inverted list of each of them.  Vectors that
-share enough pivots are compared by cosine.  A pair is compared in the list of its first
-shared pivot only, so links are counted once.
+share one are compared by cosine: the more pivots there are, the fewer two near vectors share,
+so asking for several would lose links as the table grows.  A pair counts in the list of its
+first shared pivot only, so links are counted once.
 
 Lists are cut into blocks, and pairs of blocks are compared as matrices; what leaves a
 task is a count per vector and a spanning forest of the block's links, never the pairs.
@@ -25,7 +26,6 @@ from barflow.llm.topk import whole_vectors
 # Most pivots drawn, and so the largest number of vectors that the driver holds.
 MAX_PIVOTS = 4096
 NEAREST = 6
-SHARED = 2
 BLOCK = 2048
 # Cosine from which two pivots count as one.
 APART = 0.7
@@ -85,7 +85,6 @@ def link_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
                 spark.createDataFrame([], "a long, b long"))
     reference = spark.sparkContext.broadcast(pivots(unit, rows))
     kept = min(NEAREST, len(reference.value))
-    shared = min(SHARED, kept)
 
     def describe(batches):
         for batch in batches:
@@ -118,7 +117,6 @@ def link_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
         if links.any():
             marks = np.zeros((len(ids), len(reference.value)), dtype=np.float32)
             np.put_along_axis(marks, nearest, 1, axis=1)
-            links &= marks[rows_a] @ marks[rows_b].T >= shared
             before = marks[:, :pivot]
             links &= before[rows_a] @ before[rows_b].T == 0
         counts = np.zeros(len(ids), dtype=np.int64)

@@ -70,6 +70,25 @@ def test_near_duplicates_find_nine_of_ten_links(spark, medium, monkeypatch):
     assert same >= 0.95 * len(rows)
 
 
+def test_links_just_above_the_least_cosine_with_most_pivots(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    pivots = unit(draw.normal(size=(embedding_dedup.MAX_PIVOTS, 64)))
+    monkeypatch.setattr(embedding_dedup, "pivots", lambda vectors, rows: pivots)
+    one, other = unit(draw.normal(size=(1000, 64))), draw.normal(size=(1000, 64))
+    across = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    cosine = draw.uniform(0.901, 0.91, size=(1000, 1))
+    both = np.concatenate([one, cosine * one + np.sqrt(1 - cosine ** 2) * across]).tolist()
+    df = spark.createDataFrame(list(enumerate(both)), "vec_id long, embedding array<double>")
+    want = sum(n for n, _ in plain_links(dict(enumerate(both))).values())
+    counts, _ = embedding_dedup.link_vectors(df)
+    assert want >= 1900
+    assert 0.95 * want <= sum(r["n_links"] for r in counts.collect()) <= want
+
+
 def test_one_large_group_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
     draw = np.random.default_rng(4)
