@@ -1,8 +1,9 @@
 """Removal of long word passages that an earlier document already holds.
 
-The words' k-mers are the edges of a de Bruijn graph.  Every window of ``window_words``
-words is filed under its least k-mer hash, its anchor; consecutive windows with one anchor
-form a path.  Only anchors that several documents share can hold a repeat.  A path that a
+Every window of ``window_words`` words is filed under its least k-mer hash, its anchor (a
+minimizer); consecutive windows with one anchor form a path.  These buckets stand in for a de
+Bruijn graph: no edges between k-mers are built or joined, so what is shuffled is a row per
+path instead of one per word.  Only anchors that several documents share can hold a repeat.  A path that a
 document with a smaller id holds word for word is settled as a whole; what remains of each
 anchor are the branches, where documents part, and only where several remain are single
 windows compared.  Spans carry the id of the document they repeat, and they are matched by
