@@ -5,8 +5,8 @@ space, other).  The splitter is an automaton whose state after a character depen
 character's class alone, so its transition functions are constants and any run of them
 composes to the last one: the scan over a text reduces to comparing each class with its
 neighbour, for all characters at once.  The slices between boundaries are merged pair by
-pair in order of rank, with a cache of merged slices; offsets into one byte string of all
-vocabulary entries serve the decoder.
+pair in order of rank, with a cache of merged slices.  The decoder looks up each id's bytes in
+the list of vocabulary entries and joins them.
 """
 
 from __future__ import annotations
