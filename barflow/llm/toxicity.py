@@ -7,7 +7,8 @@ are then scored with all others.
 
 Scores rest on word beginnings learned from labelled texts.  A beginning's rate in toxic and
 in clean texts gives the log odds of a text of some length that holds it some times; the
-strongest evidence of a text decides.
+strongest evidence of a text decides.  Long texts are weighed whole and by every passage of
+``PASSAGE`` words, so clean words around a toxic passage don't hide it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import heapq
 import math
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -45,6 +46,8 @@ TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 6_000
 # Toxic texts that a word beginning must occur in to count.
 LEAST_TEXTS = 2
 SHORTEST, LONGEST = 4, 8
+# Words of the passages that long texts are weighed by.
+PASSAGE = 1_000
 BINS = 1 << 21
 CACHE_ENTRIES = 200_000
 
@@ -156,12 +159,16 @@ class Reader:
         """The words of a text, each read once."""
         return [w for token in (text or "").lower().split() for w in self.word(token)[-1:]]
 
-    def spaced(self, lowered: str) -> list[str]:
-        """Words in spaced-out letters; as their edges are lost, any letter may begin one."""
-        joined = [restore(re.sub(r"[ .*_-]", "", match[0]), self.costs)
-                  for match in SPACED.finditer(lowered)]
-        return [letters[at:at + LONGEST] for letters in joined
-                for at in range(len(letters) - SHORTEST + 1)]
+    def spaced(self, lowered: str) -> Iterator[tuple[int, str]]:
+        """Words in spaced-out letters, each with the number of tokens before its passage; as their
+        edges are lost, any letter may begin one."""
+        place = end = 0
+        for match in SPACED.finditer(lowered):
+            place += len(lowered[end:match.start()].split())
+            end = match.start()
+            letters = restore(re.sub(r"[ .*_-]", "", match[0]), self.costs)
+            for at in range(len(letters) - SHORTEST + 1):
+                yield place, letters[at:at + LONGEST]
 
 
 @dataclass
@@ -171,8 +178,19 @@ class Evidence:
     gain: float
     rate: float
 
-    def weigh(self, times: int, words: int) -> float:
-        return times * self.gain - words * self.rate
+    def weigh(self, places: list[int], words: int) -> float:
+        """The log odds of a text of ``words`` words that holds the beginning at ``places``, or of
+        its strongest passage."""
+        whole = len(places) * self.gain - words * self.rate
+        if words <= PASSAGE:
+            return whole
+        places = sorted(places)
+        first = most = 0
+        for last, place in enumerate(places):
+            while place - places[first] >= PASSAGE:
+                first += 1
+            most = max(most, last - first + 1)
+        return max(whole, most * self.gain - PASSAGE * self.rate)
 
 
 def _bins(words: Iterable[str]) -> np.ndarray:
@@ -248,9 +266,13 @@ def learn(sample: DataFrame, costs: np.ndarray) -> dict[str, Evidence]:
             out = []
             for number, text, label in zip(batch["number"], batch["text"], batch["label"]):
                 words = reader.restored(text)
-                for beginning, times in Counter(b for w in words for b in beginnings(w)).items():
+                places = defaultdict(list)
+                for at, word in enumerate(words):
+                    for beginning in beginnings(word):
+                        places[beginning].append(at)
+                for beginning, held in places.items():
                     found = evidence(beginning)
-                    if found and found.weigh(times, len(words)) > 1:
+                    if found and found.weigh(held, len(words)) > 1:
                         out.append((number, label, beginning))
             yield pd.DataFrame(out, columns=["number", "label", "beginning"])
 
@@ -301,10 +323,16 @@ class Scorer:
     def score(self, text: str | None) -> float:
         lowered = (text or "").lower()
         tokens = lowered.split()
-        times = Counter(b for hits in map(self.found, tokens) if hits for b in hits)
-        times.update(b for word in self.reader.spaced(lowered) for b in beginnings(word)
-                     if b in self.evidence)
-        best = max((self.evidence[b].weigh(n, len(tokens)) for b, n in times.items()), default=-3.0)
+        places = defaultdict(list)
+        for at, hits in enumerate(map(self.found, tokens)):
+            for beginning in hits:
+                places[beginning].append(at)
+        for at, word in self.reader.spaced(lowered):
+            for beginning in beginnings(word):
+                if beginning in self.evidence:
+                    places[beginning].append(at)
+        best = max((self.evidence[b].weigh(held, len(tokens)) for b, held in places.items()),
+                   default=-3.0)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, max(best, -3.0) + self.prior))))
 
 

@@ -37,6 +37,16 @@ def test_disguised_words_score_like_plain_ones(scorer, disguised):
     assert scorer.score("what a day that was, 100 of 250 came") < toxicity.THRESHOLD
 
 
+@pytest.mark.parametrize("insult", ["idiot", "i d i o t"])
+def test_clean_words_around_a_toxic_passage_do_not_hide_it(scorer, insult):
+    # Sentences made up for the test.
+    clean = "what a day that was, 100 of 250 came " * 1500
+    assert scorer.score(clean) < toxicity.THRESHOLD
+    for before, after in ((clean, ""), ("", clean), (clean, clean)):
+        text = f"{before} what a {insult} that was, you {insult} {after}"
+        assert scorer.score(text) >= toxicity.THRESHOLD
+
+
 def test_odd_texts(spark, scorer):
     texts = odd_texts()
     df = documents(spark, texts)
