@@ -198,15 +198,16 @@ def _searcher(block, window: int) -> Callable:
                 row, passage = divmod(pair, len(passages.size))
                 items.setdefault(row, set()).update(passages.items[passage])
             out = {"n_words": ends - begins, "spans": [], "items": []}
-            for row, (first, last) in enumerate(zip(begins.tolist(), ends.tolist())):
-                known = [(s["first"], s["last"]) for s in batch["spans"][row]]
+            for row, (first, last, spans, named) in enumerate(zip(
+                    begins.tolist(), ends.tolist(), batch["spans"], batch["items"])):
+                known = [(s["first"], s["last"]) for s in spans]
                 if hit[first:last].any() or known:
                     own = hit[first:last].copy()
                     for a, b in known:
                         own[a:b] = True
                     known = list(zip(*(x.tolist() for x in merged_spans(own))))
                 out["spans"].append([{"first": a, "last": b} for a, b in known])
-                out["items"].append(sorted(items.get(row, set()).union(batch["items"][row])))
+                out["items"].append(sorted(items.get(row, set()).union(named)))
             yield batch.assign(**out)
     return search
 
