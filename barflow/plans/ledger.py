@@ -69,6 +69,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._appended = None
 
     def read(self) -> DataFrame | None:
         """The stored rows as text, validated; None when the ledger does not exist."""
@@ -102,9 +103,11 @@ class Ledger:
         """
         if validate:
             self.read()
-        path = f"{self.path}.days" if self._is_file(self._stored(self.path)) else self.path
+        if self._appended is None:
+            beside = self._is_file(self._stored(self.path))
+            self._appended = f"{self.path}.days" if beside else self.path
         # A run adds one row per day: one part file holds them.
-        self._writer(rows).mode("append").csv(path)
+        self._writer(rows).mode("append").csv(self._appended)
 
     def _writer(self, rows: DataFrame):
         return (rows.select(DATE_COL, STAMP_COL).coalesce(1).write.option("header", True)

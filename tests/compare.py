@@ -16,7 +16,9 @@ def duckdb_rows(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        if os.path.exists(path) or path.endswith("*.parquet"):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(statement)
     cols = [d[0] for d in cur.description]
