@@ -82,7 +82,7 @@ SENTENCE_END = r"(?!(?<=\b[vV])\.\s+\d)[.:!?]+(?=\s|$)|;|\*/"
 EMPTY_LINE = r"(?>\r\n|[\r\n])[^\p{L}\p{N}\r\n]*+(?:\r\n|[\r\n])"
 # A line that only names a year and holders, whose initials and addresses may have full stops.
 COPYRIGHT_LINE = (r"(?im)^([^\w\r\n]*+copyright\W+(?:c\W+)?\d{4}"
-                  r"(?:[^.:;!?\r\n]|(?<=\b\p{L})\.|[.:](?=\S)){0,300}+)$")
+                  r"(?![^\r\n]*?(?:[;!?]|(?<!\b\p{L})\.(?!\S)|:(?!\S)))[^\r\n]*+)$")
 # Conditions that name a holder or are told apart by their first words, however they are wrapped.
 CONDITIONS = {
     "bsd-advertising": r"(?i)\ball\W+advertising\W+materials\W+mentioning\b",

@@ -31,9 +31,10 @@ QUERY_BLOCK = 1024
 
 
 def whole_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(id, vector)`` of rows with an id and a vector of finite components only."""
+    """``(id, vector)`` of rows with an id and a vector of finite components only; empty
+    vectors are left out."""
     values = F.col(vector_col).cast("array<double>")
-    fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
+    fine = (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
                     & (F.abs(x) != float("inf")))
     return df.select(F.col(id_col).cast("long").alias("id"), values.alias("vector")).where(
         F.col("id").isNotNull() & F.col("vector").isNotNull()).where(fine)

@@ -107,6 +107,12 @@ def test_published_layouts(spark):
     assert {r["id"]: r["licenses"] for r in got} == names
 
 
+def test_a_copyright_line_may_name_any_number_of_holders(spark):
+    held = "Copyright (c) 2020 " + ", ".join(f"J. Doe{i} <doe{i}@example.org>" for i in range(5000))
+    got = licenses.find_licenses(documents(spark, {1: f"{held}\n{PUBLISHED['MIT']}"})).collect()
+    assert got[0]["licenses"] == ["MIT"]
+
+
 def test_notices(spark):
     texts = {i: t for i, (t, _) in CASES.items()} | odd_texts()
     got = {r["id"]: r["licenses"] for r in licenses.find_licenses(documents(spark, texts)).collect()}

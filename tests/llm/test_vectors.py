@@ -27,7 +27,7 @@ def test_top_k_with_ties_and_odd_rows(spark, k, monkeypatch):
     vectors = {i: draw.integers(-3, 4, 8).astype(float).tolist() for i in range(30)}
     vectors[31] = vectors[4]
     odd = [(100, None), (101, [math.nan] * 8), (102, [None] * 8), (103, [math.inf] * 8),
-           (None, vectors[1]), (5, vectors[5])]
+           (None, vectors[1]), (104, []), (5, vectors[5])]
     df = spark.createDataFrame([*vectors.items(), *odd], "id long, vector array<double>")
     queries = df.where("id % 5 = 0 or id is null")
     got = {tuple(r) for r in topk.top_k(df, queries, k).collect()}
