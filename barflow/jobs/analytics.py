@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow import tables
 from barflow.jobs import sql
 from barflow.jobs.reports import DAILY_REPORT_SQL, daily_report
-from barflow.operators import analytics
+from barflow.operators import analytics, summaries
+from barflow.operators.report import drop_incomplete_rows
+from barflow.session import new_workspace
 
 # Span of the market calendar.
 SPAN_FIRST, SPAN_LAST = "2024-10-01", "2025-09-30"
@@ -153,3 +155,10 @@ def approx_heavy_instruments(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_change_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each day's reported changes."""
     return analytics.approx_daily_change_percentiles(daily_report(spark, folder))
+
+
+def span_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars, instruments and volumes of every span of months, from stored daily summaries."""
+    path = f"{new_workspace(spark, 'summaries')}/days"
+    summaries.day_summaries(drop_incomplete_rows(tables.price_bars(spark, folder))).write.parquet(path)
+    return summaries.month_spans(spark.read.parquet(path))

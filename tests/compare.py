@@ -31,7 +31,8 @@ def _norm(value):
             return ("nan",)
         if math.isinf(value):
             return ("inf", value > 0)
-        return ("num", round(value, 9))
+        # Sums may be taken in another order, which shows in a double's last digits.
+        return ("num", float(f"{round(value, 9):.13g}"))
     if isinstance(value, dt.datetime):
         return ("ts", value.replace(tzinfo=None))
     if isinstance(value, (list, tuple)):

@@ -69,3 +69,19 @@ def test_change_percentiles_within_rank_slack(spark, medium):
         assert r["n"] == len(values)
         for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
             assert _rank_ok(values, r[col], q, math.ceil(0.01 * len(values)))
+
+
+def test_spans_of_months_from_daily_summaries(spark, medium):
+    bars = drop_incomplete_rows(tables.price_bars(spark, medium)).select(
+        "ISIN", "Date", "TradedVolume").collect()
+    months = sorted({r["Date"][:7] for r in bars})
+    got = {(r["first_month"], r["last_month"]): r
+           for r in analytics.span_activity_summary(spark, medium).collect()}
+    assert set(got) == {(a, b) for a in months for b in months if a <= b}
+    for (first, last), r in got.items():
+        held = [b for b in bars if first <= b["Date"][:7] <= last]
+        exact = len({b["ISIN"] for b in held})
+        assert r["bars"] == len(held) and abs(r["instruments"] - exact) <= 0.05 * exact
+        values = [b["TradedVolume"] for b in held]
+        assert _rank_ok(values, r["p50"], 0.5, 0.01 * len(values))
+        assert _rank_ok(values, r["p99"], 0.99, 0.01 * len(values))
