@@ -77,12 +77,17 @@ class TableBarSource:
 
 
 class FileBarSource:
-    """CSV bar objects stored below ``root``, keyed by their path relative to it."""
+    """CSV bar objects stored below ``root``, keyed by their path relative to it.
 
-    def __init__(self, spark: SparkSession, root: str, align_by_name: bool = True):
+    ``renamed`` maps the header names of another feed to the bar columns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, align_by_name: bool = True,
+                 renamed: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.align_by_name = align_by_name
+        self.renamed = renamed
 
     def objects(self) -> DataFrame:
         return csv_objects.list_objects(self.spark, self.root)
@@ -96,4 +101,4 @@ class FileBarSource:
         if visible_at is not None:
             listing = listing.where(F.col("last_modified") <= ntz_literal(visible_at))
         return csv_objects.read_objects(self.spark, self.root, listing,
-                                        align_by_name=self.align_by_name)
+                                        align_by_name=self.align_by_name, renamed=self.renamed)
