@@ -43,7 +43,8 @@ OTHER_LETTER = SYMBOLS - 1
 THRESHOLD = 0.3
 # Labelled texts that the word beginnings are learned from: at most so many of each class.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 6_000
-# Toxic texts that a word beginning must occur in to count.
+# Toxic texts that a word beginning must occur in to count; of 2, 3 and 5 it made the fewest
+# errors in cross-validation.
 LEAST_TEXTS = 2
 SHORTEST, LONGEST = 4, 8
 # Words of the passages that long texts are weighed by.
@@ -52,7 +53,7 @@ BINS = 1 << 21
 CACHE_ENTRIES = 200_000
 
 DISGUISED = re.compile(r"[^\W\d_].*[\d@$!|+*._-]|[\d@$!|+].*[^\W\d_]|([^\W\d_])\1\1", re.DOTALL)
-SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ .*_-]{1,3}[^\W_](?![^\W_])){3,}")
+SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ .*_-]{1,3}[^\W_](?![^\W_])){2,}")
 EDGES = "\"#%&'()*,-./:;<=>?[\\]^_`{}~"
 
 
@@ -132,7 +133,7 @@ def restore(disguised: str, costs: np.ndarray) -> str:
 
 
 def beginnings(word: str) -> list[str]:
-    """A word's beginnings, and the word itself marked by its end."""
+    """A word's beginnings, and the word itself marked by its end; short words count whole only."""
     return [word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)] + [word + "$"]
 
 
@@ -147,7 +148,7 @@ class Reader:
         found = self.known.get(token)
         if found is None:
             bare = token.strip(EDGES).rstrip("!$@|+")
-            found = (bare,) if len(bare) >= SHORTEST else ()
+            found = (bare,) if bare else ()
             if found and DISGUISED.search(bare):
                 found += (restore(bare, self.costs),)
             if len(self.known) >= CACHE_ENTRIES:
@@ -161,13 +162,14 @@ class Reader:
 
     def spaced(self, lowered: str) -> Iterator[tuple[int, str]]:
         """Words in spaced-out letters, each with the number of tokens before its passage; as their
-        edges are lost, any letter may begin one."""
+        edges are lost, any letter may begin one of four letters or more.  A shorter one counts
+        only where no other single letter stands beside it."""
         place = end = 0
         for match in SPACED.finditer(lowered):
             place += len(lowered[end:match.start()].split())
             end = match.start()
             letters = restore(re.sub(r"[ .*_-]", "", match[0]), self.costs)
-            for at in range(len(letters) - SHORTEST + 1):
+            for at in range(max(1, len(letters) - SHORTEST + 1)):
                 yield place, letters[at:at + LONGEST]
 
 
@@ -193,6 +195,11 @@ class Evidence:
         return max(whole, most * self.gain - PASSAGE * self.rate)
 
 
+def length(words: list[str]) -> int:
+    """A text's length for the rates of word beginnings: short words are evidence, but not counted."""
+    return sum(len(word) >= SHORTEST for word in words)
+
+
 def _bins(words: Iterable[str]) -> np.ndarray:
     return np.array([zlib.crc32(b.encode()) % BINS for w in words for b in beginnings(w)],
                     dtype=np.int64)
@@ -209,14 +216,15 @@ def _count_bins(sample: DataFrame, costs: np.ndarray) -> tuple[np.ndarray, np.nd
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
                 words = reader.restored(text)
+                size = length(words)
                 bins, times = np.unique(_bins(words), return_counts=True)
                 if label:
                     texts[bins] += 1
                     toxic[bins] += times
-                    held[bins] += len(words)
+                    held[bins] += size
                 else:
                     clean[bins] += times
-                    clean[BINS] += len(words)
+                    clean[BINS] += size
         seen = np.flatnonzero(totals.any(axis=0))
         yield pd.DataFrame({"bin": seen, "texts": texts[seen], "toxic": toxic[seen],
                             "held": held[seen], "clean": clean[seen]})
@@ -266,13 +274,14 @@ def learn(sample: DataFrame, costs: np.ndarray) -> dict[str, Evidence]:
             out = []
             for number, text, label in zip(batch["number"], batch["text"], batch["label"]):
                 words = reader.restored(text)
+                size = length(words)
                 places = defaultdict(list)
                 for at, word in enumerate(words):
                     for beginning in beginnings(word):
                         places[beginning].append(at)
                 for beginning, held in places.items():
                     found = evidence(beginning)
-                    if found and found.weigh(held, len(words)) > 1:
+                    if found and found.weigh(held, size) > 1:
                         out.append((number, label, beginning))
             yield pd.DataFrame(out, columns=["number", "label", "beginning"])
 

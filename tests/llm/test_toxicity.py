@@ -47,6 +47,19 @@ def test_clean_words_around_a_toxic_passage_do_not_hide_it(scorer, insult):
         assert scorer.score(text) >= toxicity.THRESHOLD
 
 
+def test_words_of_three_letters_count(spark):
+    # "zog" is an insult made up for the test.
+    clean = ["the day was long and we all went", "put the cup on the old oak table", "a dog ran by"]
+    texts = {i: clean[i % 3] + (f" you zog number{i}" if i < 20 else f" near number{i}")
+             for i in range(60)}
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in texts], "doc_id long, toxic int")
+    taught = toxicity.train(documents(spark, texts), labels)
+    for insult in ("zog", "ZOG!", "z0g", "z o g"):
+        assert taught.score(f"you {insult} there") >= toxicity.THRESHOLD
+    for word in ("dog", "zoology", "a b c"):
+        assert taught.score(f"what a {word} it is") < toxicity.THRESHOLD
+
+
 def test_odd_texts(spark, scorer):
     texts = odd_texts()
     df = documents(spark, texts)
