@@ -116,9 +116,9 @@ def _day_order(src: SourceColumns) -> Column:
 
 def _attach_day_price(complete: DataFrame, src: SourceColumns, name: str, first: bool) -> DataFrame:
     # The day's price comes from a partial aggregate (one row per instrument-day)
-    # joined back to the bars: no bar is shuffled to compute it, the small side
-    # can be broadcast at run time, and a hot instrument-day is split by the
-    # adaptive skew-join handling rather than landing in one window task.
+    # joined back to the bars: no bar is shuffled to compute it, and the small
+    # side can be broadcast at run time.  Where it is too large for that, all bars
+    # of one instrument-day meet in one join task.
     pick = F.min(_day_order(src)) if first else F.max(_day_order(src))
     days = complete.groupBy(src.isin, src.date).agg(pick[src.start_price].alias(name))
     bars = complete.select(src.isin, src.date, src.time, src.start_price)

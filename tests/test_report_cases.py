@@ -1,6 +1,6 @@
 """The daily report on small inputs built here, including odd rows.
 
-The nine bars and their report are a well-known small example; other bars are made up.
+Nine bars with their expected report; other bars are made up.
 """
 
 from __future__ import annotations
