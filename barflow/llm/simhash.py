@@ -114,7 +114,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
         anchors, "anchor long, fingerprint long, home boolean")
     home = placed.where("home").select("anchor", F.col("fingerprint").alias("a"))
     near = placed.where("not home").select("anchor", F.col("fingerprint").alias("b"))
-    met = home.join(near, "anchor").where(
+    # Spark's size estimate leaves out the copies per anchor and would have them broadcast.
+    met = home.hint("merge").join(near, "anchor").where(
         (F.col("a") < F.col("b"))
         & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
     return met.select("a", "b").distinct()

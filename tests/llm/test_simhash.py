@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from barflow.llm import simhash
 from barflow.tables import load
@@ -86,3 +87,11 @@ def test_empty_table(spark):
     df = documents(spark, {})
     assert simhash.near_duplicates(df).collect() == []
     assert simhash.one_per_group(df).collect() == []
+
+
+def test_copies_per_anchor_are_shuffled(spark):
+    """Every fingerprint has many anchors: broadcast, they would fill the driver's memory."""
+    links = simhash.linked_fingerprints(spark.range(100).select(F.col("id").alias("fingerprint")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" not in plan
