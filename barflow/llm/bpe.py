@@ -34,8 +34,8 @@ WHITE_SPACE = [(0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680,
                (0x3000, 0x3000)]
 # English contraction endings that form a slice of their own after an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# Merged slices a worker keeps; beyond it the cache starts anew.
-CACHE_ENTRIES = 1_000_000
+# Merged slices a worker keeps, some 200 octets each; beyond it the cache starts anew.
+CACHE_ENTRIES = 500_000
 # Slices of more octets than this are merged one by one with a queue.
 LONG_PIECE = 100
 # Characters of text whose new slices are merged together.
@@ -202,6 +202,15 @@ def grouped(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
+def row_groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.Series, list[str]]]:
+    """Ids and texts of some rows at a time, so that results of long texts don't pile up."""
+    for batch in batches:
+        first = 0
+        for texts in grouped([text or "" for text in batch["text"]]):
+            yield batch["id"].iloc[first:first + len(texts)].reset_index(drop=True), texts
+            first += len(texts)
+
+
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
@@ -232,16 +241,16 @@ def _encoded(df: DataFrame, ranks_path: str, id_col: str, text_col: str,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = vocabulary(SparkFiles.get(name))
-        for batch in batches:
-            ids = list(words.encode([text or "" for text in batch["text"]]))
+        for row_ids, texts in row_groups(batches):
+            ids = list(words.encode(texts))
             if digest:
                 yield pd.DataFrame({
-                    "id": batch["id"], "n_tokens": [len(x) // 4 for x in ids],
+                    "id": row_ids, "n_tokens": [len(x) // 4 for x in ids],
                     "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
                     "decoded_sha256": [hashlib.sha256(words.decode(x)).hexdigest() for x in ids],
                 })
             else:
-                yield pd.DataFrame({"id": batch["id"], "ids": ids,
+                yield pd.DataFrame({"id": row_ids, "ids": ids,
                                     "decoded": [words.decode(x) for x in ids]})
 
     columns = ("n_tokens long, ids_sha256 string, decoded_sha256 string" if digest

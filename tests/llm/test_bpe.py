@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -55,3 +56,9 @@ def test_tables(spark, small, library):
 
 def test_empty_table(spark):
     assert bpe.encode(documents(spark, {}), bpe.ranks_file()).collect() == []
+
+
+def test_long_texts_are_returned_in_small_groups():
+    batch = pd.DataFrame({"id": range(5), "text": ["a" * bpe.GROUP_CHARS, None, "b", "", "c"]})
+    groups = [(ids.tolist(), len(texts)) for ids, texts in bpe.row_groups(iter([batch]))]
+    assert groups == [([0], 1), ([1, 2, 3, 4], 4)]
