@@ -85,11 +85,13 @@ def late_bars(bars: DataFrame, date_col: str = "Date", key_col: str = "source_ke
 def _repeated(rows: DataFrame, cols: list[str]) -> DataFrame:
     """The rows that are equal to another one in ``cols``, and few others.
 
-    Only a 64-bit hash of each row is shuffled to find them.
+    Only a 64-bit hash of each row is shuffled to find them.  The rows then stream past the
+    repeated hashes of their partition, so they are neither sorted nor written to disk for it.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*cols))
     several = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    return hashed.join(several.select("_hash"), "_hash", "left_semi").drop("_hash")
+    return hashed.join(several.select("_hash").hint("shuffle_hash"), "_hash", "left_semi").drop(
+        "_hash")
 
 
 def bar_quality_by_date(bars: DataFrame, src: SourceColumns = DEFAULT_SOURCE) -> DataFrame:
