@@ -114,6 +114,19 @@ def test_listing_and_reading_objects_aligned_by_name(spark, scratch):
     assert got[("C", "15:29")]["source_key"] == "2024-01-04/2024-01-04_BINS_XMKT09_000.csv"
 
 
+def test_lines_of_listed_objects_are_not_shuffled(spark, scratch):
+    write_objects(scratch)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with a table too large for Spark to broadcast its listing unasked.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bars = csv_objects.read_objects(spark, scratch, csv_objects.list_objects(spark, scratch))
+        plan = bars._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_file_source_selects_objects_by_key_date(spark, scratch):
     write_objects(scratch)
     source = FileBarSource(spark, scratch)
