@@ -1,10 +1,10 @@
-"""Day prices are found without sorting bars.  The bars are made up."""
+"""Day prices and latest attributes are found without sorting bars.  The bars are made up."""
 
 from __future__ import annotations
 
 from itertools import product
 
-from barflow.operators import report
+from barflow.operators import dimension, report
 
 BARS = ("ISIN string, Mnemonic string, SecurityDesc string, SecurityType string, Currency string, "
         "SecurityID long, Date string, Time string, StartPrice double, MaxPrice double, "
@@ -31,3 +31,14 @@ def test_open_and_close_follow_text_order_whatever_the_time_and_price(spark):
     assert "HashAggregate" in _first_aggregate(found)
     assert {r["ISIN"]: (r["opening_price_eur"], r["closing_price_eur"]) for r in found.collect()} == {
         k: (min(pair)[1], max(pair)[1]) for k, pair in days.items()}
+
+
+def test_latest_attributes_follow_text_order_whatever_the_time(spark):
+    bars = _bars(spark, [(f"{a}|{b}", t, 1.0) for a, b in product(TIMES, TIMES) for t in (a, b)])
+    found = dimension.latest_attributes(bars)
+    assert "HashAggregate" in _first_aggregate(found)
+    want = {}
+    for r in bars.collect():
+        want[r["ISIN"]] = max(want.get(r["ISIN"], ("",)), (r["Time"], r["source_key"], r["Mnemonic"]))
+    assert {r["ISIN"]: tuple(r["_latest"][c] for c in ("Time", "source_key", "Mnemonic"))
+            for r in found.collect()} == want
