@@ -82,15 +82,26 @@ def late_bars(bars: DataFrame, date_col: str = "Date", key_col: str = "source_ke
     )
 
 
+# Bits, 64 to a row, in which repeated hashes leave a mark: about 50 MB when all rows are in use.
+MARK_ROWS = 1 << 20
+
+
 def _repeated(rows: DataFrame, cols: list[str]) -> DataFrame:
     """The rows that are equal to another one in ``cols``, and few others.
 
-    Only a 64-bit hash of each row is shuffled to find them.  The rows then stream past the
-    repeated hashes of their partition, so they are neither sorted nor written to disk for it.
+    Only a 64-bit hash of each row is shuffled to find them.  Each repeated hash sets one of a
+    fixed number of bits, and a row whose bit isn't set stays where it was read.  The others
+    stream past the repeated hashes of their partition, so they are neither sorted nor written
+    to disk for it.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*cols))
     several = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    return hashed.join(several.select("_hash").hint("shuffle_hash"), "_hash", "left_semi").drop(
+    row, bit = F.pmod("_hash", F.lit(MARK_ROWS)), F.shiftrightunsigned("_hash", 58).cast("int")
+    marks = several.groupBy(row.alias("_row")).agg(F.bit_or(F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
+    marked = hashed.join(F.broadcast(marks), (row == F.col("_row")) & (
+        F.call_function("getbit", F.col("_bits"), bit) == 1), "left_semi")
+    return marked.join(several.select("_hash").hint("shuffle_hash"), "_hash", "left_semi").drop(
         "_hash")
 
 
