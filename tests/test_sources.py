@@ -11,6 +11,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.sources import csv_objects, sinks
 from barflow.sources.store import FileBarSource, TableBarSource
@@ -158,3 +159,12 @@ def test_line_breaks_inside_text_need_multi_line_reading(spark, scratch):
     sinks.write_table(df, f"{scratch}/t.csv", "csv")
     back = sinks.read_table(spark, f"{scratch}/t.csv", "csv", schema=df.schema, multi_line=True)
     assert sorted(tuple(r) for r in back.collect()) == [(1, "two\nlines"), (2, "one line")]
+
+
+def test_plain_whole_numbers_are_read_without_the_pattern(spark, scratch):
+    # Made-up cells: plain numbers, numbers with a point and zeros, and a missing token.
+    cells = spark.createDataFrame([("12",), (" 7 ",), ("5.0",), ("-3.",), ("x",), ("1.5",)], "TradedVolume string")
+    values = cells.select(csv_objects._number("TradedVolume", T.LongType()).alias("v"))
+    assert [r["v"] for r in values.collect()] == [12, 7, 5, -3, None, None]
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("cast(TradedVolume") < plan.index("regexp_extract")
