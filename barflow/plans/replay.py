@@ -79,7 +79,7 @@ def scheduled_reports(bars: DataFrame, listing: DataFrame, plans: list[RunPlan],
     # Which run sees which object: the listing under the scanned days joined with
     # the runs' key days (a driver-built table of known, calendar-bounded size),
     # kept where the object had landed by the run's start.  Bars then meet this
-    # small table in a single join.
+    # table in a single join, which neither shuffles nor sorts them unless it is large.
     landed = listing.where(key_in_dates("object_key", all_days)).select(
         F.col("object_key").alias(key_col),
         F.col("last_modified").cast("timestamp_ntz").alias("_landed"))
@@ -88,7 +88,8 @@ def scheduled_reports(bars: DataFrame, listing: DataFrame, plans: list[RunPlan],
                         F.substring(F.col(key_col), 1, 10) == F.col("_key_day"))
             .where(F.col("_landed") <= F.col("_started"))
             .select(key_col, RUN, "_cutoff"))
-    visible = bars.where(key_in_dates(key_col, all_days)).join(seen, key_col)
+    visible = bars.where(key_in_dates(key_col, all_days)).join(
+        broadcast_if_small(seen, seen.count()), key_col)
     report = daily_report(visible, src=config.source, tgt=config.target,
                           change_basis=config.change_basis, scope=(RUN, "_cutoff"))
     return report.where(F.col(config.target.date) >= F.col("_cutoff")).drop("_cutoff")

@@ -103,3 +103,24 @@ def test_differences_against_a_backfill_match_a_plain_comparison(spark, small):
     got = {(r["ISIN"], r["Date"]): list(r["changed_columns"])
            for r in run_jobs.report_diff_against_backfill(spark, small).collect()}
     assert got == want
+
+
+def test_bars_are_not_sorted_to_find_their_runs(spark, small):
+    from barflow import tables
+    from barflow.config import JobConfig
+    from barflow.plans.replay import ScheduledRun, plan_schedule, scheduled_reports
+    from barflow.sources.store import TableBarSource
+
+    bars, listing = tables.price_bars(spark, small), tables.bar_objects(spark, small)
+    run = ScheduledRun(1, dt.datetime(2025, 10, 1), "2025-09-30",
+                       JobConfig(first_extract_date="2025-09-01"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As where the planner takes the listing for too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for frame in (scheduled_reports(bars, listing, plan_schedule([run], None)),
+                      TableBarSource(bars, listing).extract(["2025-09-01", "2025-09-02"])):
+            assert "SortMergeJoin" not in frame._jdf.queryExecution().executedPlan().toString()
+            assert frame.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
