@@ -38,7 +38,8 @@ GROUP BY ISIN"""
 def market_breadth_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many instruments rose and fell each day, and the volume traded, by security type."""
     return market.market_breadth(daily_report(spark, folder),
-                                 build_history(tables.price_bars(spark, folder)))
+                                 build_history(tables.price_bars(spark, folder),
+                                               attributes=("SecurityType",)))
 
 
 # A type holds from the day it is first seen until another one is; before the first, the first.
